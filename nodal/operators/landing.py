@@ -120,3 +120,63 @@ def approx_locations_per_day(staged: DataFrame, relative_error: float = 0.01) ->
     )
 
 
+
+
+# DuckDB statements of the landing audits over a ``landed_rows`` view.
+DUPLICATE_LANDINGS_SQL = """
+SELECT source_file, count(DISTINCT load_id) AS loads, count(*) AS landed_rows,
+       count(DISTINCT source_row_number) AS distinct_records,
+       arg_min(load_id, CAST(load_id AS DECIMAL(38,9))) AS first_load_id,
+       arg_max(load_id, CAST(load_id AS DECIMAL(38,9))) AS last_load_id
+FROM landed_rows GROUP BY source_file HAVING count(DISTINCT load_id) > 1
+"""
+
+LOCATION_NAME_COLLISIONS_SQL = """
+SELECT location_name, list_sort(list(DISTINCT location_id)) AS location_ids,
+       count(DISTINCT location_id) AS id_count, count(*) AS landed_rows
+FROM landed_rows GROUP BY location_name HAVING count(DISTINCT location_id) > 1
+"""
+
+LOAD_ROW_COUNTS_SQL = """
+SELECT load_id, make_timestamp(CAST(CAST(load_id AS DECIMAL(38,9)) * 1000000 AS BIGINT)) AS load_time,
+       count(*) AS rows, count(DISTINCT source_file) AS files,
+       min(CASE WHEN regexp_full_match(market_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(market_date, '%m/%d/%Y')::DATE END) AS min_market_date,
+       max(CASE WHEN regexp_full_match(market_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(market_date, '%m/%d/%Y')::DATE END) AS max_market_date
+FROM landed_rows GROUP BY load_id
+"""
+
+LANDING_LATEST_ROWS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_file, source_row_number
+                               ORDER BY CAST(load_id AS DECIMAL(38,9)) DESC, row_id COLLATE "C") AS rn
+  FROM landed_rows) WHERE rn = 1
+"""
+
+LANDING_REVISIONS_SQL = """
+WITH r AS (
+  SELECT *, CAST(load_id AS DECIMAL(38,9)) AS ln FROM landed_rows
+), v AS (
+  SELECT source_file, source_row_number,
+         count(DISTINCT [market_date, hour_ending, location_id, location_name, location_type,
+                         locational_marginal_price, energy_component, congestion_component,
+                         marginal_loss_component]::VARCHAR) AS versions,
+         arg_min(load_id, (ln, row_id COLLATE "C")) AS first_load_id,
+         arg_min(locational_marginal_price, (ln, row_id COLLATE "C")) AS first_price,
+         arg_min(load_id, (-ln, row_id COLLATE "C")) AS latest_load_id,
+         arg_min(locational_marginal_price, (-ln, row_id COLLATE "C")) AS latest_price
+  FROM r GROUP BY ALL
+)
+SELECT * FROM v WHERE versions > 1
+"""
+
+
+def _over_staged(select: str) -> str:
+    from nodal.operators.staging import STAGED_PRICES_SQL
+
+    return STAGED_PRICES_SQL + select
+
+
+DST_HOUR_COLLISIONS_SQL = _over_staged(
+    """SELECT location_id, market_timestamp_utc, count(DISTINCT (market_date, hour_ending)) AS labels, count(*) AS landed_rows
+       FROM staged WHERE market_timestamp_utc IS NOT NULL GROUP BY ALL HAVING count(DISTINCT (market_date, hour_ending)) > 1"""
+)

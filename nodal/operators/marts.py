@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from nodal.functions.market_time import MARKET_ZONE, local_date
 from nodal.schemas import DAILY_COLUMNS, HOURLY_COLUMNS, PRICE
 
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
+
+
+def _one_hour():
+    return F.make_interval(hours=F.lit(1))
 
 
 def _round_price(c):
@@ -48,7 +51,7 @@ def finish_hourly(parts: DataFrame, keep_sums: bool = False) -> DataFrame:
     return parts.select(
         "location_name",
         "window_start",
-        (F.col("window_start") + ONE_HOUR).alias("window_end"),
+        (F.col("window_start") + _one_hour()).alias("window_end"),
         F.when(F.col("price_count") > 0, _round_price(F.col("price_sum") / F.col("price_count"))).alias("avg_lmp_total"),
         F.col("max_lmp_total").cast(PRICE).alias("max_lmp_total"),
         F.col("row_count").cast("bigint").alias("row_count"),
@@ -132,8 +135,71 @@ def daily_summary(hourly: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
             F.sum("row_count").alias("source_rows_included"),
         )
     )
-    return days.withColumn("peak_window_end", F.col("peak_window_start") + ONE_HOUR).select(*DAILY_COLUMNS)
+    return days.withColumn("peak_window_end", F.col("peak_window_start") + _one_hour()).select(*DAILY_COLUMNS)
 
 
 def hourly_columns(df: DataFrame) -> DataFrame:
     return df.select(*HOURLY_COLUMNS)
+
+
+# DuckDB statements of the hourly and daily tables over a ``landed_rows``
+# view. DuckDB divides decimals in floating point, so averages are computed
+# on integer prices in units of 1e-9 and rounded half away from zero:
+# sign(s) * ((2 * |s| + n) // (2 * n)).
+_HOURLY_CTE = """
+, hourly_units AS (
+  SELECT location_name, date_trunc('hour', market_timestamp_utc) AS window_start,
+         sum(CAST(lmp_total * 1000000000 AS HUGEINT)) AS s, count(lmp_total) AS n,
+         max(lmp_total) AS max_lmp_total, count(*) AS row_count
+  FROM staged GROUP BY ALL
+), hourly AS (
+  SELECT location_name, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+         CASE WHEN n > 0 THEN sign(s) * ((2 * abs(s) + n) // (2 * n)) END AS avg_units,
+         max_lmp_total, row_count
+  FROM hourly_units
+), hourly_out AS (
+  SELECT location_name, window_start, window_end,
+         CAST(CAST(avg_units AS DECIMAL(38,0)) * CAST(0.000000001 AS DECIMAL(10,9)) AS DECIMAL(38,9)) AS avg_lmp_total,
+         CAST(max_lmp_total AS DECIMAL(38,9)) AS max_lmp_total, row_count, avg_units
+  FROM hourly
+), dated AS (
+  SELECT *, CAST(timezone('America/New_York', timezone('UTC', window_start)) AS DATE) AS market_date FROM hourly_out
+), rolled AS (
+  SELECT market_date, location_name,
+         sum(CASE WHEN avg_units IS NOT NULL THEN avg_units * row_count END) AS w, sum(row_count) AS rows_total,
+         max(max_lmp_total) AS peak_hourly_lmp_total, count(*) AS hours_included,
+         first(window_start ORDER BY max_lmp_total DESC NULLS LAST, window_start) AS peak_window_start
+  FROM dated GROUP BY ALL
+), rolled_out AS (
+  SELECT market_date, location_name,
+         CAST(CAST(sign(w) * ((2 * abs(w) + rows_total) // (2 * rows_total)) AS DECIMAL(38,0)) * CAST(0.000000001 AS DECIMAL(10,9)) AS DECIMAL(38,9)) AS avg_lmp_total_day,
+         peak_hourly_lmp_total, peak_window_start, peak_window_start + INTERVAL 1 HOUR AS peak_window_end,
+         hours_included, CAST(rows_total AS BIGINT) AS source_rows_included
+  FROM rolled
+)
+"""
+
+
+def _with_marts(select: str) -> str:
+    from nodal.operators.staging import STAGED_PRICES_SQL
+
+    return STAGED_PRICES_SQL + _HOURLY_CTE + select
+
+
+HOURLY_TABLE_SQL = _with_marts(
+    "SELECT location_name, window_start, window_end, avg_lmp_total, max_lmp_total, row_count FROM hourly_out"
+)
+DAILY_ROLLUP_SQL = _with_marts(
+    "SELECT market_date, location_name, avg_lmp_total_day, peak_hourly_lmp_total, hours_included, source_rows_included FROM rolled_out"
+)
+DAILY_TABLE_SQL = _with_marts(
+    """SELECT market_date, location_name, avg_lmp_total_day, peak_hourly_lmp_total, peak_window_start,
+              peak_window_end, hours_included, source_rows_included
+       FROM rolled_out WHERE market_date IS NOT NULL"""
+)
+PEAK_HOUR_SQL = _with_marts(
+    """SELECT market_date, location_name, window_start, max_lmp_total,
+              row_number() OVER (PARTITION BY market_date, location_name
+                                 ORDER BY max_lmp_total DESC NULLS LAST, window_start NULLS LAST) AS peak_hour_rank
+       FROM dated"""
+)

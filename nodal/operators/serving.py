@@ -141,3 +141,40 @@ def hourly_series(hourly: DataFrame, daily: DataFrame, market_date=None, locatio
     return rows.select(
         "window_start", "window_end", "avg_lmp_total", "max_lmp_total", "row_count", F.row_number().over(spec).cast("bigint").alias("position")
     )
+
+
+def _over_daily(select: str) -> str:
+    from nodal.operators.marts import _with_marts
+
+    return _with_marts(", daily AS (SELECT * FROM rolled_out WHERE market_date IS NOT NULL), d AS (SELECT * FROM daily WHERE market_date = (SELECT max(market_date) FROM daily))\n" + select)
+
+
+# DuckDB statements of the serving queries for the newest market date.
+MARKET_DATES_SQL = _over_daily(
+    "SELECT market_date, row_number() OVER (ORDER BY market_date DESC) AS position FROM (SELECT DISTINCT market_date FROM daily)"
+)
+DAILY_KPIS_SQL = _over_daily(
+    """SELECT market_date, count(DISTINCT location_name) AS locations,
+              avg(CAST(avg_lmp_total_day AS DOUBLE)) AS mean_avg_lmp_total_day,
+              max(peak_hourly_lmp_total) AS top_peak_hourly_lmp_total,
+              first(location_name ORDER BY peak_hourly_lmp_total DESC NULLS LAST, location_name COLLATE "C") AS top_peak_location
+       FROM d GROUP BY market_date"""
+)
+DAILY_RANKING_SQL = _over_daily(
+    """SELECT *, row_number() OVER (ORDER BY peak_hourly_lmp_total DESC NULLS LAST, location_name COLLATE "C") AS position FROM d"""
+)
+TOP_LOCATIONS_BY_PEAK_SQL = _over_daily(
+    """SELECT location_name, peak_hourly_lmp_total, peak_window_start, peak_window_end, hours_included, position FROM (
+         SELECT *, row_number() OVER (ORDER BY peak_hourly_lmp_total DESC NULLS LAST, location_name COLLATE "C") AS position FROM d)
+       WHERE position <= 25"""
+)
+TOP_LOCATIONS_PER_DAY_SQL = _over_daily(
+    """SELECT market_date, position, location_name, peak_hourly_lmp_total, peak_window_start, avg_lmp_total_day FROM (
+         SELECT *, row_number() OVER (PARTITION BY market_date ORDER BY peak_hourly_lmp_total DESC NULLS LAST, location_name COLLATE "C") AS position FROM daily)
+       WHERE position <= 25"""
+)
+LOCATION_OPTIONS_SQL = _over_daily(
+    """SELECT location_name, row_number() OVER (ORDER BY location_name COLLATE "C") AS position,
+              location_name = (SELECT first(location_name ORDER BY peak_hourly_lmp_total DESC NULLS LAST, location_name COLLATE "C") FROM d) AS is_default
+       FROM (SELECT DISTINCT location_name FROM d)"""
+)

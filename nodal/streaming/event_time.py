@@ -124,3 +124,82 @@ def lateness_by_run(runs: DataFrame, decoded: DataFrame, delay_seconds: int = WA
         late.alias("late"),
         F.when(data > 0, late / data).alias("late_share"),
     )
+
+
+# DuckDB statements over a ``price_messages`` view, used as a brute-force
+# check: the watermark is a running maximum over the whole log in order.
+DECODED_LOG_SQL = r"""
+WITH decoded AS (
+  SELECT msg_partition, msg_offset, published_at, payload,
+         CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS valid
+  FROM price_messages
+), fields AS (
+  SELECT *,
+    CASE WHEN valid THEN payload->>'market_timestamp_utc' END AS market_timestamp_utc,
+    CASE WHEN valid THEN payload->>'location_name' END AS location_name,
+    CASE WHEN valid THEN payload->>'lmp_total' END AS lmp_total,
+    CASE WHEN valid THEN payload->>'replay_control' END AS replay_control,
+    CASE WHEN valid THEN payload->>'ingest_run_id' END AS ingest_run_id
+  FROM decoded
+), msgs AS (
+  SELECT *,
+    coalesce(replay_control = 'watermark_flush', false) AS is_control,
+    try_strptime(substring(market_timestamp_utc, 1, 19), '%Y-%m-%d %H:%M:%S') AS event_time,
+    CASE WHEN isnan(TRY_CAST(trim(lmp_total) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(lmp_total) AS DOUBLE) END AS lmp_value
+  FROM fields
+)
+"""
+
+_MARKED = DECODED_LOG_SQL + """
+, usable AS (SELECT * FROM msgs WHERE valid AND event_time IS NOT NULL)
+, marked AS (
+  SELECT *, date_trunc('hour', event_time) AS window_start,
+         max(event_time) OVER (ORDER BY published_at, msg_partition, msg_offset
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 5 SECOND AS watermark
+  FROM usable
+), flagged AS (
+  SELECT *, window_start + INTERVAL 1 HOUR AS window_end,
+         NOT is_control AND coalesce(window_start + INTERVAL 1 HOUR <= watermark, false) AS is_late
+  FROM marked
+)
+"""
+
+DECODE_MESSAGES_SQL = DECODED_LOG_SQL + """
+SELECT msg_partition, msg_offset, published_at, valid, market_timestamp_utc, location_name, lmp_total,
+       replay_control, is_control, event_time, lmp_value FROM msgs
+"""
+
+MALFORMED_MESSAGES_SQL = DECODED_LOG_SQL + """
+SELECT msg_partition, msg_offset, published_at, payload,
+       CASE WHEN NOT valid THEN 'not_json' ELSE 'no_event_time' END AS reason
+FROM msgs WHERE NOT valid OR event_time IS NULL
+"""
+
+MESSAGE_DUPLICATES_SQL = DECODED_LOG_SQL + """
+SELECT arg_min(msg_partition, (published_at, msg_partition, msg_offset)) AS msg_partition,
+       arg_min(msg_offset, (published_at, msg_partition, msg_offset)) AS msg_offset,
+       count(*) AS occurrences,
+       arg_max(published_at, (published_at, msg_partition, msg_offset)) AS last_published_at
+FROM msgs WHERE valid AND event_time IS NOT NULL AND NOT is_control
+GROUP BY payload HAVING count(*) > 1
+"""
+
+BATCH_HOURLY_FROM_LOG_SQL = DECODED_LOG_SQL + """
+SELECT location_name, date_trunc('hour', event_time) AS window_start,
+       date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       avg(lmp_value) AS avg_lmp_total, max(lmp_value) AS max_lmp_total, count(*) AS row_count
+FROM msgs WHERE valid AND event_time IS NOT NULL AND NOT is_control GROUP BY ALL
+"""
+
+STREAM_HOURLY_SQL = _MARKED + """
+SELECT location_name, window_start, window_end, avg(lmp_value) AS avg_lmp_total,
+       max(lmp_value) AS max_lmp_total, count(*) AS row_count
+FROM flagged
+WHERE NOT is_control AND NOT is_late
+  AND window_end <= (SELECT max(event_time) - INTERVAL 5 SECOND FROM usable)
+GROUP BY ALL
+"""
+
+LATE_MESSAGES_SQL = _MARKED + """
+SELECT msg_partition, msg_offset, location_name, event_time, window_start, watermark FROM flagged WHERE is_late
+"""
