@@ -29,13 +29,13 @@ def write_hourly_table(hourly: DataFrame, path: str, mode: str = "overwrite") ->
     ``price_count``, so later loads can be merged exactly.
     """
     write_partitioned(hourly, path, F.to_date("window_start"), "location_name", mode)
-    return hourly.sparkSession.read.parquet(path).select(*HOURLY_COLUMNS)
+    return read_hourly(hourly.sparkSession, path)
 
 
 def write_daily_table(daily: DataFrame, path: str) -> DataFrame:
     """Rebuild the daily table, one folder per market date."""
     write_partitioned(daily, path, "market_date", "location_name")
-    return daily.sparkSession.read.parquet(path).select(*DAILY_COLUMNS)
+    return read_daily(daily.sparkSession, path)
 
 
 def hourly_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,13 +100,23 @@ def stored_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     return read_hourly(spark, hourly_path), read_daily(spark, daily_path)
 
 
+STORED_HOURLY = (
+    "location_name string, window_start timestamp, window_end timestamp, avg_lmp_total decimal(38,9), "
+    "max_lmp_total decimal(38,9), row_count bigint, price_sum decimal(38,9), price_count bigint, day date"
+)
+STORED_DAILY = (
+    "market_date date, location_name string, avg_lmp_total_day decimal(38,9), peak_hourly_lmp_total decimal(38,9), "
+    "peak_window_start timestamp, peak_window_end timestamp, hours_included bigint, source_rows_included bigint, day date"
+)
+
+
 def read_hourly(spark: SparkSession, path: str, with_day: bool = False) -> DataFrame:
-    df = spark.read.parquet(path)
+    df = spark.read.schema(STORED_HOURLY).parquet(path)
     return df.select(*HOURLY_COLUMNS, *(["day"] if with_day else []))
 
 
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*DAILY_COLUMNS)
+    return spark.read.schema(STORED_DAILY).parquet(path).select(*DAILY_COLUMNS)
 
 
 def stored_hourly_with_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +166,7 @@ def merge_into_hourly(spark: SparkSession, table_path: str, new_rows: DataFrame)
         new_rows = new_rows.join(done, "load_id", "left_anti")
     new_parts = marts.hourly_partials(staging.stage_prices(new_rows)).withColumn("day", F.to_date("window_start")).persist()
     touched = new_parts.select("day").distinct()
-    stored = spark.read.parquet(table_path).select(
+    stored = spark.read.schema(STORED_HOURLY).parquet(table_path).select(
         "location_name", "window_start", "price_sum", "price_count", "max_lmp_total", "row_count", "day"
     )
     old_parts = stored.join(touched, stored["day"].eqNullSafe(touched["day"]), "left_semi")
@@ -191,7 +201,7 @@ def merge_into_daily(spark: SparkSession, daily_path: str, hourly_path: str, tou
     """Rebuild the market-date folders of the daily table touched by merged hourly rows."""
     dates = touched_hourly.where(F.col("window_start").isNotNull()).select(local_date("window_start").alias("market_date")).distinct()
     utc_days = dates.select(F.explode(F.array(F.col("market_date"), F.date_add("market_date", 1))).alias("day")).distinct()
-    hourly = spark.read.parquet(hourly_path).join(utc_days, "day", "left_semi").select(*HOURLY_COLUMNS)
+    hourly = spark.read.schema(STORED_HOURLY).parquet(hourly_path).join(utc_days, "day", "left_semi").select(*HOURLY_COLUMNS)
     rebuilt = marts.daily_summary(hourly).join(dates, "market_date", "left_semi").checkpoint(eager=True)
     write_partitioned(rebuilt, daily_path, "market_date", "location_name", "overwrite", only_present_days=True)
 
