@@ -31,16 +31,24 @@ def _version() -> F.Column:
 def landing_revisions(landed: DataFrame) -> DataFrame:
     """Records whose values changed between loads, with first and latest price.
 
-    Versions are reduced to distinct (record, version) pairs first, so a
-    record landed many times costs one row per version in the shuffle.
+    Rows are first reduced to one row per (record, version), keeping that
+    version's first and latest landing, then to one row per record; a record
+    landed many times costs one row per version in the second shuffle.
     """
     num = load_number("load_id")
-    first_key = F.struct(num, F.col("row_id"))
-    latest_key = F.struct(F.negative(num), F.col("row_id"))
-    per_record = landed.groupBy("source_file", "source_row_number").agg(
-        F.count_distinct(_version()).alias("versions"),
-        F.min_by(F.struct("load_id", "locational_marginal_price"), first_key).alias("first"),
-        F.min_by(F.struct("load_id", "locational_marginal_price"), latest_key).alias("latest"),
+    first_key = F.struct(num.alias("n"), F.col("row_id").alias("r"))
+    latest_key = F.struct(F.negative(num).alias("n"), F.col("row_id").alias("r"))
+    landing = F.struct("load_id", "locational_marginal_price")
+    versions = landed.groupBy("source_file", "source_row_number", _version().alias("v")).agg(
+        F.min(first_key).alias("fk"),
+        F.min_by(landing, first_key).alias("first"),
+        F.min(latest_key).alias("lk"),
+        F.min_by(landing, latest_key).alias("latest"),
+    )
+    per_record = versions.groupBy("source_file", "source_row_number").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min_by("first", "fk").alias("first"),
+        F.min_by("latest", "lk").alias("latest"),
     )
     return per_record.where(F.col("versions") > 1).select(
         "source_file",
@@ -180,3 +188,19 @@ DST_HOUR_COLLISIONS_SQL = _over_staged(
     """SELECT location_id, market_timestamp_utc, count(DISTINCT (market_date, hour_ending)) AS labels, count(*) AS landed_rows
        FROM staged WHERE market_timestamp_utc IS NOT NULL GROUP BY ALL HAVING count(DISTINCT (market_date, hour_ending)) > 1"""
 )
+
+
+def _over_daily(select: str) -> str:
+    from nodal.operators.marts import _with_marts
+
+    return _with_marts(", daily AS (SELECT * FROM rolled_out WHERE market_date IS NOT NULL)\n" + select)
+
+
+INCOMPLETE_DAYS_SQL = _over_daily(
+    """SELECT * FROM (WITH sized AS (
+         SELECT *, CAST(epoch(timezone('America/New_York', (market_date + 1)::TIMESTAMP))
+                        - epoch(timezone('America/New_York', market_date::TIMESTAMP)) AS BIGINT) // 3600 AS expected_hours
+         FROM daily)
+       SELECT market_date, location_name, hours_included, expected_hours, expected_hours - hours_included AS missing_hours
+       FROM sized WHERE hours_included <> expected_hours)"""
+)

@@ -165,3 +165,58 @@ def window_profile(stream: DataFrame) -> DataFrame:
 
     counts = stream.groupBy("window_start").agg(F.count(F.lit(1)).alias("row_count"))
     return number_rows(counts, [F.col("window_start").asc_nulls_last()]).select("window_start", "row_count", "position")
+
+
+def _over_models(select: str) -> str:
+    from nodal.operators.marts import _with_marts
+
+    return _with_marts(", daily AS (SELECT * FROM rolled_out WHERE market_date IS NOT NULL)\n" + select)
+
+
+def _not_null_rows() -> str:
+    parts = [f"SELECT 'staging' AS model, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failing_rows FROM staged" for c in STAGING_REQUIRED]
+    parts += [f"SELECT 'hourly', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM hourly_out" for c in HOURLY_COLUMNS]
+    parts += [f"SELECT 'daily', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM daily" for c in DAILY_COLUMNS]
+    return "\nUNION ALL ".join(parts)
+
+
+# DuckDB statements of the data tests over a ``landed_rows`` view.
+CHECK_NOT_NULL_SQL = _over_models(f"SELECT *, failing_rows = 0 AS passed FROM ({_not_null_rows()})")
+CHECK_ACCEPTED_VALUES_SQL = _over_models(
+    "SELECT market_type, count(*) AS failing_rows FROM staged WHERE market_type IS NOT NULL AND market_type NOT IN ('day-ahead') GROUP BY ALL"
+)
+CHECK_UNIQUE_GRAIN_SQL = _over_models(
+    """SELECT 'hourly' AS model, location_name, window_start, NULL::DATE AS market_date, count(*) AS record_count
+       FROM hourly_out GROUP BY location_name, window_start HAVING count(*) > 1
+       UNION ALL
+       SELECT 'daily', location_name, NULL::TIMESTAMP, market_date, count(*) FROM daily GROUP BY market_date, location_name HAVING count(*) > 1"""
+)
+CHECK_RANGE_SQL = _over_models(
+    """SELECT 'staging' AS model, 'hour_ending' AS column_name, hour_ending AS value, count(*) AS failing_rows
+       FROM staged WHERE hour_ending IS NOT NULL AND hour_ending NOT BETWEEN 1 AND 24 GROUP BY ALL
+       UNION ALL
+       SELECT 'daily', 'hours_included', hours_included, count(*) FROM daily WHERE hours_included NOT BETWEEN 1 AND 24 GROUP BY ALL"""
+)
+CHECK_POSITIVE_SQL = _over_models(
+    "SELECT location_name, window_start, window_end, avg_lmp_total, max_lmp_total, row_count FROM hourly_out WHERE row_count <= 0"
+)
+
+
+def _quality_rows() -> str:
+    parts = [f"SELECT 'not_null_staging_{c}' AS test_name, 'staging' AS model, count(*) FILTER (WHERE {c} IS NULL) AS failing_rows FROM staged" for c in STAGING_REQUIRED]
+    parts += [f"SELECT 'not_null_hourly_{c}', 'hourly', count(*) FILTER (WHERE {c} IS NULL) FROM hourly_out" for c in HOURLY_COLUMNS]
+    parts += [f"SELECT 'not_null_daily_{c}', 'daily', count(*) FILTER (WHERE {c} IS NULL) FROM daily" for c in DAILY_COLUMNS]
+    parts += [
+        "SELECT 'accepted_values_staging_market_type', 'staging', count(*) FILTER (WHERE market_type IS NOT NULL AND market_type <> 'day-ahead') FROM staged",
+        "SELECT 'range_staging_hour_ending', 'staging', count(*) FILTER (WHERE hour_ending IS NOT NULL AND hour_ending NOT BETWEEN 1 AND 24) FROM staged",
+        "SELECT 'range_daily_hours_included', 'daily', count(*) FILTER (WHERE hours_included NOT BETWEEN 1 AND 24) FROM daily",
+        "SELECT 'positive_hourly_row_count', 'hourly', count(*) FILTER (WHERE row_count <= 0) FROM hourly_out",
+        "SELECT 'unique_grain_hourly', 'hourly', count(*) FROM (SELECT 1 FROM hourly_out GROUP BY location_name, window_start HAVING count(*) > 1)",
+        "SELECT 'unique_grain_daily', 'daily', count(*) FROM (SELECT 1 FROM daily GROUP BY market_date, location_name HAVING count(*) > 1)",
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+QUALITY_REPORT_SQL = _over_models(
+    f"SELECT test_name, model, failing_rows, CASE WHEN failing_rows = 0 THEN 'pass' ELSE 'fail' END AS status FROM ({_quality_rows()})"
+)

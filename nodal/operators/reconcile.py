@@ -104,3 +104,53 @@ def reconcile_daily(stream: DataFrame, daily: DataFrame, tolerance: float = TOLE
 
 def status_summary(comparison: DataFrame) -> DataFrame:
     return comparison.groupBy("status").agg(F.count(F.lit(1)).alias("keys"))
+
+
+def _both_paths(select: str) -> str:
+    """DuckDB CTEs of the stream result (``stream``) and of the warehouse tables."""
+    from nodal.operators.marts import _HOURLY_CTE
+    from nodal.operators.staging import STAGED_PRICES_SQL
+    from nodal.streaming.event_time import stream_sql
+
+    warehouse = STAGED_PRICES_SQL.replace("WITH typed AS", ", typed AS", 1) + _HOURLY_CTE
+    return stream_sql(60) + warehouse + ", daily AS (SELECT * FROM rolled_out WHERE market_date IS NOT NULL)\n" + select
+
+
+_CLOSE = "(({a} IS NULL AND {b} IS NULL) OR coalesce(abs({a} - {b}) <= 1e-6, false))"
+
+# DuckDB statements of the two reconciliations over the message log and the landing table.
+RECONCILE_PATHS_SQL = _both_paths(
+    f"""SELECT CASE WHEN s.row_count IS NOT NULL THEN s.location_name ELSE b.location_name END AS location_name,
+              CASE WHEN s.row_count IS NOT NULL THEN s.window_start ELSE b.window_start END AS window_start,
+              s.row_count AS stream_row_count, b.row_count AS batch_row_count,
+              s.avg_lmp_total AS stream_avg_lmp_total, CAST(b.avg_lmp_total AS DOUBLE) AS batch_avg_lmp_total,
+              s.max_lmp_total AS stream_max_lmp_total, CAST(b.max_lmp_total AS DOUBLE) AS batch_max_lmp_total,
+              CASE WHEN b.row_count IS NULL THEN 'stream_only' WHEN s.row_count IS NULL THEN 'batch_only'
+                   WHEN s.row_count = b.row_count
+                        AND {_CLOSE.format(a="s.avg_lmp_total", b="CAST(b.avg_lmp_total AS DOUBLE)")}
+                        AND {_CLOSE.format(a="s.max_lmp_total", b="CAST(b.max_lmp_total AS DOUBLE)")} THEN 'match'
+                   ELSE 'mismatch' END AS status
+       FROM stream s FULL OUTER JOIN hourly_out b ON s.location_name = b.location_name AND s.window_start = b.window_start"""
+)
+RECONCILE_DAILY_SQL = _both_paths(
+    f"""SELECT * FROM (WITH sd AS (
+         SELECT CAST(timezone('America/New_York', timezone('UTC', window_start)) AS DATE) AS market_date, location_name,
+                sum(CASE WHEN avg_lmp_total IS NOT NULL THEN avg_lmp_total * row_count END) / sum(row_count) AS a,
+                sum(row_count) AS n
+         FROM stream GROUP BY ALL)
+       SELECT CASE WHEN s.n IS NOT NULL THEN s.market_date ELSE b.market_date END AS market_date,
+              CASE WHEN s.n IS NOT NULL THEN s.location_name ELSE b.location_name END AS location_name,
+              s.a AS stream_avg_lmp_total_day, CAST(b.avg_lmp_total_day AS DOUBLE) AS batch_avg_lmp_total_day,
+              CAST(s.n AS BIGINT) AS stream_source_rows, b.source_rows_included AS batch_source_rows,
+              CASE WHEN b.source_rows_included IS NULL THEN 'stream_only' WHEN s.n IS NULL THEN 'batch_only'
+                   WHEN s.n = b.source_rows_included AND {_CLOSE.format(a="s.a", b="CAST(b.avg_lmp_total_day AS DOUBLE)")} THEN 'match'
+                   ELSE 'mismatch' END AS status
+       FROM sd s FULL OUTER JOIN daily b ON s.market_date = b.market_date AND s.location_name = b.location_name)"""
+)
+LAYER_ROW_COUNTS_SQL = _both_paths(
+    """SELECT 'raw' AS layer, (SELECT count(*) FROM landed_rows) AS row_count
+       UNION ALL SELECT 'staging', (SELECT count(*) FROM staged)
+       UNION ALL SELECT 'hourly', (SELECT count(*) FROM hourly_out)
+       UNION ALL SELECT 'daily', (SELECT count(*) FROM daily)
+       UNION ALL SELECT 'stream', (SELECT count(*) FROM stream)"""
+)

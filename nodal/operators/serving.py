@@ -1,8 +1,9 @@
 """Serving queries over the daily and hourly tables.
 
 Each query selects one market date (default: the newest in the daily
-table). The default is a scalar subquery, evaluated once on the cluster,
-so the date filter reaches the partitioned scan of the daily table.
+table). The default is looked up first as a single value (an aggregate over
+the partition column), so the date filter prunes the daily table's
+market-date folders statically.
 Rankings over a whole day are numbered with the distributed helpers in
 ``nodal.functions.ordering``; top-N queries use a grouped limit, which keeps
 only N rows per task before any shuffle.
@@ -37,9 +38,9 @@ def _check_top_n(n: int) -> int:
 
 def selected_date(daily: DataFrame, market_date: dt.date | str | None = None) -> Column:
     """The chosen market date, or the newest date of the daily table."""
-    if market_date is not None:
-        return F.lit(market_date).cast("date")
-    return daily.select(F.max("market_date")).scalar()
+    if market_date is None:
+        market_date = daily.agg(F.max("market_date")).first()[0]
+    return F.lit(market_date).cast("date")
 
 
 def day_rows(daily: DataFrame, market_date=None) -> DataFrame:
@@ -103,9 +104,9 @@ def top_locations_per_day(daily: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame
 
 
 def default_location(day: DataFrame) -> Column:
-    """Location of the first row of a day's ranking, as a scalar subquery."""
+    """Location of the first row of a day's ranking, looked up as one value."""
     key = F.struct(F.col("peak_hourly_lmp_total").isNull(), F.negative(F.col("peak_hourly_lmp_total")), F.col("location_name"))
-    return day.select(F.min_by("location_name", key)).scalar()
+    return F.lit(day.agg(F.min_by("location_name", key)).first()[0]).cast("string")
 
 
 def location_options(daily: DataFrame, market_date=None) -> DataFrame:
@@ -178,3 +179,11 @@ LOCATION_OPTIONS_SQL = _over_daily(
               location_name = (SELECT first(location_name ORDER BY peak_hourly_lmp_total DESC NULLS LAST, location_name COLLATE "C") FROM d) AS is_default
        FROM (SELECT DISTINCT location_name FROM d)"""
 )
+
+HOURLY_SERIES_SQL = _over_daily(
+    """SELECT * FROM (WITH pick AS (SELECT first(location_name ORDER BY peak_hourly_lmp_total DESC NULLS LAST, location_name COLLATE "C") AS loc,
+                          max(market_date) AS md FROM d)
+       SELECT window_start, window_end, avg_lmp_total, max_lmp_total, row_count,
+              row_number() OVER (ORDER BY window_start) AS position
+       FROM dated, pick WHERE location_name = pick.loc AND market_date = pick.md)"""
+)

@@ -33,7 +33,7 @@ def write_hourly_table(hourly: DataFrame, path: str, mode: str = "overwrite") ->
 
 
 def write_daily_table(daily: DataFrame, path: str) -> DataFrame:
-    """Rebuild the daily table, one folder per market date."""
+    """Rebuild the daily table, one folder per market date (the partition column)."""
     write_partitioned(daily, path, "market_date", "location_name")
     return read_daily(daily.sparkSession, path)
 
@@ -106,7 +106,7 @@ STORED_HOURLY = (
 )
 STORED_DAILY = (
     "market_date date, location_name string, avg_lmp_total_day decimal(38,9), peak_hourly_lmp_total decimal(38,9), "
-    "peak_window_start timestamp, peak_window_end timestamp, hours_included bigint, source_rows_included bigint, day date"
+    "peak_window_start timestamp, peak_window_end timestamp, hours_included bigint, source_rows_included bigint"
 )
 
 

@@ -11,7 +11,8 @@ def write_partitioned(
 ) -> None:
     """Write one folder per day, files sorted by ``sort_column`` within each day.
 
-    ``day_column`` is a Column or name giving the partition value. Rows are
+    ``day_column`` names the partition column, or is a Column whose value
+    is written as the partition column ``day``. Rows are
     range-partitioned on (day, sort column), so a large day is split across
     several tasks while each task writes few folders; sorting inside the
     files keeps min/max statistics tight for the sort column.
@@ -19,15 +20,16 @@ def write_partitioned(
     With ``only_present_days`` an overwrite replaces only the day folders
     that ``df`` holds rows for and leaves the other days as they are.
     """
-    day = F.col(day_column) if isinstance(day_column, str) else day_column
-    laid = df.withColumn("_day", day)
+    if isinstance(day_column, str):
+        laid, part = df, day_column
+    else:
+        laid, part = df.withColumn("day", day_column), "day"
     (
-        laid.repartitionByRange("_day", sort_column)
-        .sortWithinPartitions("_day", sort_column)
-        .withColumnRenamed("_day", "day")
+        laid.repartitionByRange(part, sort_column)
+        .sortWithinPartitions(part, sort_column)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic" if only_present_days else "static")
-        .partitionBy("day")
+        .partitionBy(part)
         .parquet(path)
     )
 

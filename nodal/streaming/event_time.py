@@ -150,20 +150,38 @@ WITH decoded AS (
 )
 """
 
-_MARKED = DECODED_LOG_SQL + """
+def _marked(minutes: int = WINDOW_MINUTES) -> str:
+    return DECODED_LOG_SQL + f"""
 , usable AS (SELECT * FROM msgs WHERE valid AND event_time IS NOT NULL)
 , marked AS (
-  SELECT *, date_trunc('hour', event_time) AS window_start,
+  SELECT *, time_bucket(INTERVAL {minutes} MINUTE, event_time) AS window_start,
          max(event_time) OVER (ORDER BY published_at, msg_partition, msg_offset
                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 5 SECOND AS watermark
   FROM usable
 ), flagged AS (
-  SELECT *, window_start + INTERVAL 1 HOUR AS window_end,
-         NOT is_control AND coalesce(window_start + INTERVAL 1 HOUR <= watermark, false) AS is_late
+  SELECT *, window_start + INTERVAL {minutes} MINUTE AS window_end,
+         NOT is_control AND coalesce(window_start + INTERVAL {minutes} MINUTE <= watermark, false) AS is_late
   FROM marked
 )
 """
 
+
+def stream_sql(minutes: int = WINDOW_MINUTES) -> str:
+    """DuckDB statement of the stream result for a window size."""
+    return _marked(minutes) + _STREAM_SELECT
+
+
+_STREAM_SELECT = """
+, stream AS (
+  SELECT location_name, window_start, window_end, avg(lmp_value) AS avg_lmp_total,
+         max(lmp_value) AS max_lmp_total, count(*) AS row_count
+  FROM flagged
+  WHERE NOT is_control AND NOT is_late
+    AND window_end <= (SELECT max(event_time) - INTERVAL 5 SECOND FROM usable)
+  GROUP BY ALL
+)
+"""
+
 DECODE_MESSAGES_SQL = DECODED_LOG_SQL + """
 SELECT msg_partition, msg_offset, published_at, valid, market_timestamp_utc, location_name, lmp_total,
        replay_control, is_control, event_time, lmp_value FROM msgs
@@ -191,15 +209,33 @@ SELECT location_name, date_trunc('hour', event_time) AS window_start,
 FROM msgs WHERE valid AND event_time IS NOT NULL AND NOT is_control GROUP BY ALL
 """
 
-STREAM_HOURLY_SQL = _MARKED + """
-SELECT location_name, window_start, window_end, avg(lmp_value) AS avg_lmp_total,
-       max(lmp_value) AS max_lmp_total, count(*) AS row_count
-FROM flagged
-WHERE NOT is_control AND NOT is_late
-  AND window_end <= (SELECT max(event_time) - INTERVAL 5 SECOND FROM usable)
-GROUP BY ALL
+STREAM_HOURLY_SQL = stream_sql(60) + "SELECT * FROM stream"
+STREAM_15MIN_SQL = stream_sql(15) + "SELECT * FROM stream"
+WINDOW_PROFILE_SQL = stream_sql(60) + """
+SELECT window_start, count(*) AS row_count, row_number() OVER (ORDER BY window_start) AS position FROM stream GROUP BY window_start
+"""
+CHECK_STREAM_SINK_SQL = stream_sql(60) + """
+, tests AS (
+  SELECT 'not_null_location_name' AS test_name, count(*) FILTER (WHERE location_name IS NULL) AS failing_rows FROM stream
+  UNION ALL SELECT 'not_null_window_start', count(*) FILTER (WHERE window_start IS NULL) FROM stream
+  UNION ALL SELECT 'not_null_window_end', count(*) FILTER (WHERE window_end IS NULL) FROM stream
+  UNION ALL SELECT 'not_null_row_count', count(*) FILTER (WHERE row_count IS NULL) FROM stream
+  UNION ALL SELECT 'unique_grain', count(*) FROM (SELECT 1 FROM stream GROUP BY location_name, window_start HAVING count(*) > 1)
+  UNION ALL SELECT 'positive_row_count', count(*) FILTER (WHERE row_count <= 0) FROM stream
+)
+SELECT test_name, failing_rows, CASE WHEN failing_rows = 0 THEN 'pass' ELSE 'fail' END AS status FROM tests
+"""
+REPLAY_LATENESS_BY_RUN_SQL = _marked(60) + """
+, per_run AS (
+  SELECT msg_partition, ingest_run_id, count(*) AS data_messages, count(*) FILTER (WHERE is_late) AS late
+  FROM flagged WHERE NOT is_control GROUP BY ALL
+)
+SELECT r.replay_id, r.source_file, coalesce(p.data_messages, 0) AS data_messages,
+       coalesce(p.data_messages, 0) - coalesce(p.late, 0) AS counted, coalesce(p.late, 0) AS late,
+       CASE WHEN coalesce(p.data_messages, 0) > 0 THEN p.late / p.data_messages END AS late_share
+FROM replay_runs r LEFT JOIN per_run p ON r.msg_partition = p.msg_partition AND r.ingest_run_id = p.ingest_run_id
 """
 
-LATE_MESSAGES_SQL = _MARKED + """
+LATE_MESSAGES_SQL = _marked(60) + """
 SELECT msg_partition, msg_offset, location_name, event_time, window_start, watermark FROM flagged WHERE is_late
 """

@@ -3,8 +3,9 @@
 import duckdb
 import pytest
 
-from nodal.operators import landing, marts, serving, staging
+from nodal.operators import event_log, landing, marts, quality, reconcile, reports, serving, staging
 from nodal.plans import audits, replay, warehouse
+from nodal.plans import reports as report_jobs
 from nodal.plans import serving as serving_jobs
 from nodal.streaming import event_time
 from tests.conftest import rows_of
@@ -38,6 +39,27 @@ CASES = {
     "batch_hourly_from_log": (replay.batch_hourly_from_log, event_time.BATCH_HOURLY_FROM_LOG_SQL),
     "stream_hourly_lmp": (replay.stream_hourly_lmp, event_time.STREAM_HOURLY_SQL),
     "late_messages": (replay.late_messages, event_time.LATE_MESSAGES_SQL),
+    "stream_window_15min": (replay.stream_window_15min, event_time.STREAM_15MIN_SQL),
+    "window_profile": (replay.window_profile, event_time.WINDOW_PROFILE_SQL),
+    "check_stream_sink": (replay.check_stream_sink, event_time.CHECK_STREAM_SINK_SQL),
+    "replay_lateness_by_run": (replay.replay_lateness_by_run, event_time.REPLAY_LATENESS_BY_RUN_SQL),
+    "reconcile_paths": (replay.reconcile_paths, reconcile.RECONCILE_PATHS_SQL),
+    "reconcile_daily": (replay.reconcile_daily, reconcile.RECONCILE_DAILY_SQL),
+    "layer_row_counts": (audits.layer_row_counts, reconcile.LAYER_ROW_COUNTS_SQL),
+    "hourly_series": (serving_jobs.hourly_series, serving.HOURLY_SERIES_SQL),
+    "incomplete_days": (audits.incomplete_days, landing.INCOMPLETE_DAYS_SQL),
+    "check_not_null": (audits.check_not_null, quality.CHECK_NOT_NULL_SQL),
+    "check_accepted_values": (audits.check_accepted_values, quality.CHECK_ACCEPTED_VALUES_SQL),
+    "check_unique_grain": (audits.check_unique_grain, quality.CHECK_UNIQUE_GRAIN_SQL),
+    "check_range": (audits.check_range, quality.CHECK_RANGE_SQL),
+    "check_positive": (audits.check_positive, quality.CHECK_POSITIVE_SQL),
+    "quality_report": (audits.quality_report, quality.QUALITY_REPORT_SQL),
+    "replay_order": (replay.replay_order, event_log.REPLAY_ORDER_SQL),
+    "flush_sentinels": (replay.flush_sentinels, event_log.FLUSH_SENTINELS_SQL),
+    "verify_delivery": (replay.verify_delivery, event_log.VERIFY_DELIVERY_SQL),
+    "report_file_summary": (report_jobs.report_file_summary, reports.REPORT_FILE_SUMMARY_SQL),
+    "report_violations": (report_jobs.report_violations, reports.REPORT_VIOLATIONS_SQL),
+    "read_report_lenient": (report_jobs.read_report_lenient, reports.READ_REPORT_LENIENT_SQL),
 }
 
 TABLES = ["landed_rows", "report_lines", "price_messages", "replay_runs"]
