@@ -220,3 +220,55 @@ def _quality_rows() -> str:
 QUALITY_REPORT_SQL = _over_models(
     f"SELECT test_name, model, failing_rows, CASE WHEN failing_rows = 0 THEN 'pass' ELSE 'fail' END AS status FROM ({_quality_rows()})"
 )
+
+
+COMPONENT_TOLERANCE = "0.01"
+
+
+def component_mismatches(staging_rows: DataFrame, tolerance: str = COMPONENT_TOLERANCE) -> DataFrame:
+    """Staged rows whose total price differs from energy + congestion + marginal loss.
+
+    The total locational price is the sum of its three components; a row
+    whose parts do not add up to it (beyond ``tolerance``, for rounding) was
+    mistyped or mangled at the source. Rows with any part missing are not
+    judged.
+    """
+    parts = F.col("energy_component") + F.col("congestion_component") + F.col("marginal_loss_component")
+    diff = F.col("lmp_total") - parts
+    checked = staging_rows.where(
+        F.col("lmp_total").isNotNull()
+        & F.col("energy_component").isNotNull()
+        & F.col("congestion_component").isNotNull()
+        & F.col("marginal_loss_component").isNotNull()
+    )
+    return checked.where(F.abs(diff) > F.lit(tolerance).cast("decimal(38,9)")).select(
+        "source_file",
+        "source_row_number",
+        "load_id",
+        "row_id",
+        "location_name",
+        "market_timestamp_utc",
+        "lmp_total",
+        parts.cast("decimal(38,9)").alias("component_sum"),
+        diff.cast("decimal(38,9)").alias("difference"),
+    )
+
+
+COMPONENT_MISMATCHES_SQL_SELECT = """
+SELECT source_file, source_row_number, load_id, row_id, location_name, market_timestamp_utc, lmp_total,
+       CAST(energy_component + congestion_component + marginal_loss_component AS DECIMAL(38,9)) AS component_sum,
+       CAST(lmp_total - (energy_component + congestion_component + marginal_loss_component) AS DECIMAL(38,9)) AS difference
+FROM staged
+WHERE lmp_total IS NOT NULL AND energy_component IS NOT NULL AND congestion_component IS NOT NULL
+  AND marginal_loss_component IS NOT NULL
+  AND abs(lmp_total - (energy_component + congestion_component + marginal_loss_component)) > 0.01
+"""
+
+
+def _component_sql() -> str:
+    from nodal.operators.staging import STAGED_PRICES_SQL
+
+    return STAGED_PRICES_SQL + COMPONENT_MISMATCHES_SQL_SELECT
+
+
+COMPONENT_MISMATCHES_SQL = _component_sql()

@@ -187,3 +187,38 @@ HOURLY_SERIES_SQL = _over_daily(
               row_number() OVER (ORDER BY window_start) AS position
        FROM dated, pick WHERE location_name = pick.loc AND market_date = pick.md)"""
 )
+
+
+def hourly_price_spread(hourly: DataFrame) -> DataFrame:
+    """Per UTC hour: how far apart the locations' average prices are.
+
+    A wide spread between the highest and lowest location in an hour marks
+    congestion or losses separating the network. The highest and lowest
+    locations break ties by name. Hours without any average are left out.
+    """
+    rows = hourly.where(F.col("window_start").isNotNull() & F.col("avg_lmp_total").isNotNull())
+    high = F.struct(F.negative(F.col("avg_lmp_total")), F.col("location_name"))
+    low = F.struct(F.col("avg_lmp_total"), F.col("location_name"))
+    return rows.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("locations"),
+        F.min("avg_lmp_total").alias("min_avg_lmp_total"),
+        F.max("avg_lmp_total").alias("max_avg_lmp_total"),
+        (F.max("avg_lmp_total") - F.min("avg_lmp_total")).cast("decimal(38,9)").alias("spread"),
+        F.min_by("location_name", high).alias("highest_location"),
+        F.min_by("location_name", low).alias("lowest_location"),
+    )
+
+
+def _over_hourly(select: str) -> str:
+    from nodal.operators.marts import _with_marts
+
+    return _with_marts(select)
+
+
+HOURLY_PRICE_SPREAD_SQL = _over_hourly(
+    """SELECT window_start, count(*) AS locations, min(avg_lmp_total) AS min_avg_lmp_total, max(avg_lmp_total) AS max_avg_lmp_total,
+              CAST(max(avg_lmp_total) - min(avg_lmp_total) AS DECIMAL(38,9)) AS spread,
+              first(location_name ORDER BY avg_lmp_total DESC, location_name COLLATE "C") AS highest_location,
+              first(location_name ORDER BY avg_lmp_total, location_name COLLATE "C") AS lowest_location
+       FROM hourly_out WHERE window_start IS NOT NULL AND avg_lmp_total IS NOT NULL GROUP BY window_start"""
+)

@@ -102,3 +102,7 @@ def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "stream": stream_result_table(spark, tables_dir),
     }
     return quality.layer_row_counts(layers)
+
+
+def component_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.component_mismatches(_staged(spark, tables_dir))

@@ -43,3 +43,7 @@ def location_options(spark: SparkSession, tables_dir: str, market_date=None) ->
 def hourly_series(spark: SparkSession, tables_dir: str, market_date=None, location_name: str | None = None) -> DataFrame:
     daily = _daily(spark, tables_dir)
     return serving.hourly_series(stored_hourly_with_day(spark, tables_dir), daily, market_date, location_name)
+
+
+def hourly_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.hourly_price_spread(stored_tables(spark, tables_dir)[0])

@@ -90,10 +90,18 @@ def message_stream_from_kafka(spark: SparkSession, servers: str, topic: str) ->
 class HourlyStream:
     """Applies one micro-batch of the log to the stream state."""
 
-    def __init__(self, layout: StreamLayout, window_minutes: int = et.WINDOW_MINUTES, delay_seconds: int = et.WATERMARK_DELAY_SECONDS):
+    def __init__(
+        self,
+        layout: StreamLayout,
+        window_minutes: int = et.WINDOW_MINUTES,
+        delay_seconds: int = et.WATERMARK_DELAY_SECONDS,
+        emit=None,
+    ):
+        """``emit(windows, batch_id)``, when given, also delivers each batch's closed windows to another sink."""
         self.layout = layout
         self.window_minutes = et.check_window(window_minutes)
         self.delay_seconds = delay_seconds
+        self.emit = emit
 
     def _previous_state(self, spark: SparkSession, batch_id: int):
         """Clock and open windows written by the batch before this one, if any."""
@@ -121,7 +129,10 @@ class HourlyStream:
                 closes = F.lit(False)
             else:
                 closes = F.col("window_end") <= F.timestamp_micros(F.lit(new_max - self.delay_seconds * 1_000_000))
-            et.finish_windows(merged.where(closes)).write.mode("overwrite").parquet(self.layout.batch(self.layout.results, batch_id))
+            result_path = self.layout.batch(self.layout.results, batch_id)
+            et.finish_windows(merged.where(closes)).write.mode("overwrite").parquet(result_path)
+            if self.emit is not None:
+                self.emit(spark.read.schema(STREAM_RESULT).parquet(result_path), batch_id)
             marked.where(F.col("is_late")).select(
                 "msg_partition", "msg_offset", "location_name", "event_time", "window_start", "watermark", "ingest_run_id"
             ).write.mode("overwrite").parquet(self.layout.batch(self.layout.late, batch_id))
@@ -139,9 +150,14 @@ def run_hourly_stream(
     window_minutes: int = et.WINDOW_MINUTES,
     delay_seconds: int = et.WATERMARK_DELAY_SECONDS,
     available_now: bool = True,
+    emit=None,
 ):
-    """Start the stream; with ``available_now`` it consumes what is there and stops."""
-    writer = messages.writeStream.foreachBatch(HourlyStream(layout, window_minutes, delay_seconds)).option(
+    """Start the stream; with ``available_now`` it consumes what is there and stops.
+
+    ``emit`` is an extra sink for each batch's closed windows, such as
+    ``nodal.sinks.jdbc.WindowUpsert`` for a database table.
+    """
+    writer = messages.writeStream.foreachBatch(HourlyStream(layout, window_minutes, delay_seconds, emit)).option(
         "checkpointLocation", layout.checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -60,6 +60,8 @@ CASES = {
     "report_file_summary": (report_jobs.report_file_summary, reports.REPORT_FILE_SUMMARY_SQL),
     "report_violations": (report_jobs.report_violations, reports.REPORT_VIOLATIONS_SQL),
     "read_report_lenient": (report_jobs.read_report_lenient, reports.READ_REPORT_LENIENT_SQL),
+    "hourly_price_spread": (serving_jobs.hourly_price_spread, serving.HOURLY_PRICE_SPREAD_SQL),
+    "component_mismatches": (audits.component_mismatches, quality.COMPONENT_MISMATCHES_SQL),
 }
 
 TABLES = ["landed_rows", "report_lines", "price_messages", "replay_runs"]
