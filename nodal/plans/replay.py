@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from nodal.streaming import event_time as et
 from nodal.streaming.hourly_job import stream_log_folder
 
 
+log = logging.getLogger(__name__)
+
+
 class DeliveryError(RuntimeError):
     """Raised when the event log does not hold exactly what was published."""
 
@@ -63,8 +68,13 @@ def replay_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flush_sentinels(spark: SparkSession, tables_dir: str, offset_seconds: int = event_log.DEFAULT_SENTINEL_OFFSET_SECONDS) -> DataFrame:
+    """Sentinels per file; files without any event time are reported in the log."""
     use_utc(spark)
-    return event_log.flush_sentinels(staging.stage_prices(landed_rows(spark, tables_dir)), offset_seconds)
+    staged = staging.stage_prices(landed_rows(spark, tables_dir))
+    missing = event_log.files_without_events(staged).count()
+    if missing:
+        log.error("%d report files have no event time; no flush sentinel can close their windows", missing)
+    return event_log.flush_sentinels(staged, offset_seconds)
 
 
 def batch_hourly_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,12 +99,12 @@ def stream_window_15min(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_log_folder(spark, f"{tables_dir.rstrip('/')}/price_messages.parquet", 15)
 
 
-_STREAMS: dict[tuple[int, str], DataFrame] = {}
+_STREAMS: dict[tuple[str, str], DataFrame] = {}
 
 
 def stream_result_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly stream's result table over ``tables_dir``, run on first use."""
-    key = (id(spark.sparkContext), tables_dir)
+    key = (spark.sparkContext.applicationId, tables_dir)
     if key not in _STREAMS:
         _STREAMS[key] = stream_hourly_lmp(spark, tables_dir)
     return _STREAMS[key]

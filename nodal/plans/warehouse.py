@@ -84,13 +84,13 @@ def peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Stored tables built once per landing table and session, shared by the
 # serving and audit jobs that read them.
-_BUILT: dict[tuple[int, str], tuple[str, str]] = {}
+_BUILT: dict[tuple[str, str], tuple[str, str]] = {}
 
 
 def stored_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The hourly and daily tables over ``tables_dir``, built on first use."""
     use_utc(spark)
-    key = (id(spark.sparkContext), tables_dir)
+    key = (spark.sparkContext.applicationId, tables_dir)
     if key not in _BUILT:
         hourly_path, daily_path = run_folder(spark, "hourly_mart"), run_folder(spark, "daily_mart")
         hourly = write_hourly_table(hourly_table(spark, tables_dir), hourly_path)
@@ -121,7 +121,7 @@ def read_daily(spark: SparkSession, path: str) -> DataFrame:
 
 def stored_hourly_with_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored_tables(spark, tables_dir)
-    return read_hourly(spark, _BUILT[(id(spark.sparkContext), tables_dir)][0], with_day=True)
+    return read_hourly(spark, _BUILT[(spark.sparkContext.applicationId, tables_dir)][0], with_day=True)
 
 
 def default_merge_load(landed: DataFrame):
