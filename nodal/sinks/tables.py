@@ -36,3 +36,36 @@ def write_partitioned(
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
+
+
+def save_table(df: DataFrame, name: str, disposition: str = "replace", partition_by: list[str] | None = None) -> None:
+    """Write to a catalog table with replace or append disposition."""
+    mode = {"replace": "overwrite", "append": "append"}[disposition]
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a model as a view, evaluated when read."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
+def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    """Write replay messages to a topic, each report's messages in sequence.
+
+    Messages carry no key. Each report's messages are sent from one task in
+    ``seq`` order, so a topic partition receives them in replay order. Needs
+    the Kafka connector on the classpath.
+    """
+    (
+        messages.repartition("source_file")
+        .sortWithinPartitions("source_file", "seq")
+        .select(F.col("payload").alias("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .save()
+    )

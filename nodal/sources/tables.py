@@ -37,3 +37,9 @@ def price_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "replay_runs")
+
+
+def catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """Scan a landed table or a model by its catalog name."""
+    use_utc(spark)
+    return spark.read.table(name)
