@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,10 +29,18 @@ def _parallelism(df: DataFrame) -> int:
 
 
 def sorted_ranges(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
-    """Rows range-partitioned and sorted on ``order``, materialized in the checkpoint folder."""
+    """Rows range-partitioned and sorted on ``order``, materialized in the checkpoint folder.
+
+    The sorted rows are cached while the checkpoint is written, so the sort
+    runs once; the cache is released once the checkpoint holds the rows.
+    """
     shared_root(df.sparkSession)
     n = partitions or _parallelism(df)
-    return df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return ranged.checkpoint(eager=True)
+    finally:
+        ranged.unpersist()
 
 
 def number_rows(

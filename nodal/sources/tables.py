@@ -16,11 +16,26 @@ _COLUMNS = {
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan ``<tables_dir>/<name>.parquet``, keeping the columns the jobs know."""
+    """Scan ``<tables_dir>/<name>.parquet``, keeping the columns the jobs know.
+
+    A table stored as one or few row groups scans as few tasks, and every
+    step before the first shuffle would run on them alone; such a scan is
+    spread round-robin over the cluster's parallelism first. Large tables
+    already scan as many tasks and are left as they are.
+    """
     use_utc(spark)
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     cols = _COLUMNS.get(name)
-    return df.select(*cols) if cols else df
+    df = df.select(*cols) if cols else df
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame whose scan has fewer partitions than the parallelism."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ def with_watermark(
 ) -> DataFrame:
     """Usable messages with their window, the watermark before them and a late flag."""
     check_window(window_minutes)
-    msgs = usable(decoded).withColumn("_et", F.unix_micros("event_time"))
+    # Only the columns later steps use go through the sort and the scan.
+    keep = ["msg_partition", "msg_offset", "published_at", "location_name", "lmp_value", "is_control", "event_time", "ingest_run_id"]
+    msgs = usable(decoded).select(*keep).withColumn("_et", F.unix_micros("event_time"))
     order = [F.col(c).asc() for c in LOG_ORDER]
     scanned = running_max_before(msgs, order, "_et", "_max_before", initial=initial_max_micros)
     w = F.window("event_time", f"{window_minutes} minutes")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from nodal.schemas import PRICE_MESSAGES, STREAM_RESULT
 from nodal.session import path_exists, run_folder, use_utc
 from nodal.sources.messages import decode_messages
+from nodal.sources.tables import spread
 from nodal.streaming import event_time as et
 
 _PARTIAL_SCHEMA = (
@@ -117,7 +118,7 @@ class HourlyStream:
         spark = batch.sparkSession
         use_utc(spark)
         prior_max, opened = self._previous_state(spark, batch_id)
-        decoded = decode_messages(batch)
+        decoded = decode_messages(spread(batch))
         marked = et.with_watermark(decoded, self.delay_seconds, self.window_minutes, prior_max).persist()
         try:
             batch_max = marked.agg(F.max(F.unix_micros("event_time"))).first()[0]
