@@ -185,3 +185,54 @@ def stream_log_folder(spark: SparkSession, log_path: str, window_minutes: int =
     if query.exception():
         raise query.exception()
     return read_results(spark, layout)
+
+
+def builtin_watermark_windows(
+    messages: DataFrame, window_minutes: int = et.WINDOW_MINUTES, delay_seconds: int = et.WATERMARK_DELAY_SECONDS
+) -> DataFrame:
+    """The hourly aggregate on Spark's own event-time watermark, for append-mode streams.
+
+    Spark advances this watermark once per micro-batch, so which rows are
+    late depends on batch boundaries; ``run_hourly_stream`` applies the
+    per-message rule instead. Control rows stay in the aggregation (a filter
+    would be pushed below the watermark and they would stop moving time):
+    prices and counts only take data rows, and groups without any are dropped.
+    """
+    et.check_window(window_minutes)
+    d = decode_messages(messages).where(F.col("valid") & F.col("event_time").isNotNull())
+    real = ~F.col("is_control")
+    w = F.window("event_time", f"{window_minutes} minutes")
+    agg = (
+        d.withWatermark("event_time", f"{delay_seconds} seconds")
+        .groupBy(w.alias("w"), "location_name")
+        .agg(
+            F.avg(F.when(real, F.col("lmp_value"))).alias("avg_lmp_total"),
+            F.max(F.when(real, F.col("lmp_value"))).alias("max_lmp_total"),
+            F.count_if(real).alias("row_count"),
+        )
+    )
+    return agg.where(F.col("row_count") > 0).select(
+        "location_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "avg_lmp_total", "max_lmp_total", "row_count"
+    )
+
+
+def run_builtin_watermark_stream(messages: DataFrame, results_path: str, checkpoint: str, window_minutes: int = et.WINDOW_MINUTES):
+    """Append closed windows to a Parquet table; Spark's checkpoint makes the sink exactly-once."""
+    return (
+        builtin_watermark_windows(messages, window_minutes)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", results_path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def rows_dropped_as_late(query) -> int:
+    """Rows the built-in watermark dropped, summed over the query's recent progress."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []):
+            total += op.get("numRowsDroppedByWatermark", 0)
+    return total

@@ -121,3 +121,21 @@ def test_split_log_equals_one_batch(spark, data_dir, tmp_path):
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     joined = streamed.alias("s").join(batch.alias("b"), ["location_name", "window_start"])
     assert joined.where(F.abs(F.col("s.avg_lmp_total") - F.col("b.avg_lmp_total")) > 1e-9).count() == 0
+
+
+def test_builtin_watermark_stream_closes_windows_with_the_sentinel(spark, tmp_path):
+    from nodal.streaming.hourly_job import rows_dropped_as_late, run_builtin_watermark_stream
+
+    log_dir = str(tmp_path / "log")
+    log = Log(spark, log_dir)
+    log.add([event("04:00:00", "10"), event("05:00:00", "20"), sentinel("06:00:05")])
+    log.add([event("04:30:00", "99")])
+    log.add([event("04:40:00", "5")])
+    results = str(tmp_path / "results")
+    q = run_builtin_watermark_stream(message_stream_from_files(spark, f"{log_dir}/*/*.parquet"), results, str(tmp_path / "ck"))
+    q.awaitTermination()
+    got = sorted((r["window_start"].strftime("%H:%M"), r["avg_lmp_total"], r["row_count"]) for r in spark.read.parquet(results).collect())
+    # Spark's watermark moves per batch: 04:30 still joins its window in the batch that closes
+    # it; 04:40 comes a batch later and is dropped.
+    assert got == [("04:00", 54.5, 2), ("05:00", 20.0, 1)]
+    assert rows_dropped_as_late(q) == 1
