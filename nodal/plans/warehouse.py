@@ -143,40 +143,64 @@ def _load_bound(landed: DataFrame, load_bound):
     return F.lit(str(load_bound)).try_cast("decimal(38,9)")
 
 
-def _merged_loads_path(table_path: str) -> str:
-    return f"{table_path}_merged_loads"
+def _contributions_path(table_path: str) -> str:
+    return f"{table_path}_contributions"
 
 
-def merge_into_hourly(spark: SparkSession, table_path: str, new_rows: DataFrame) -> DataFrame:
-    """Merge newly landed rows into a stored hourly table; return the touched hourly rows.
+STORED_CONTRIBUTIONS = (
+    "location_name string, window_start timestamp, load_id string, price_sum decimal(38,9), "
+    "price_count bigint, max_lmp_total decimal(38,9), row_count bigint, day date"
+)
 
-    Loads already recorded as merged are skipped, so merging the same batch
-    twice changes nothing. Only the UTC-day folders the new rows touch are
-    rewritten; their rows are the stored partial sums plus the new ones.
-    """
-    import datetime as dt
 
-    from nodal.functions.values import load_number
+def _load_partials(rows: DataFrame) -> DataFrame:
+    """Partial hourly sums per location, hour and load."""
+    staged_rows = staging.stage_prices(rows)
+    return (
+        staged_rows.groupBy("location_name", F.date_trunc("hour", "market_timestamp_utc").alias("window_start"), "load_id")
+        .agg(
+            F.sum("lmp_total").alias("price_sum"),
+            F.count("lmp_total").alias("price_count"),
+            F.max("lmp_total").alias("max_lmp_total"),
+            F.count(F.lit(1)).alias("row_count"),
+        )
+        .withColumn("day", F.to_date("window_start"))
+    )
+
+
+def start_incremental_hourly(spark: SparkSession, table_path: str, rows: DataFrame) -> DataFrame:
+    """Create an hourly table that later loads can be merged into."""
+    use_utc(spark)
+    parts = _load_partials(rows)
+    parts.write.mode("overwrite").partitionBy("day").parquet(_contributions_path(table_path))
+    contributions = spark.read.schema(STORED_CONTRIBUTIONS).parquet(_contributions_path(table_path))
+    return write_hourly_table(marts.finish_hourly(marts.merge_hourly_partials(contributions.drop("load_id", "day")), keep_sums=True), table_path)
 
-    loads_path = _merged_loads_path(table_path)
-    from nodal.session import path_exists
 
-    if path_exists(spark, loads_path):
-        done = spark.read.parquet(loads_path).select("load_id")
-        new_rows = new_rows.join(done, "load_id", "left_anti")
-    new_parts = marts.hourly_partials(staging.stage_prices(new_rows)).withColumn("day", F.to_date("window_start")).persist()
+def merge_into_hourly(spark: SparkSession, table_path: str, new_rows: DataFrame) -> DataFrame:
+    """Merge newly landed rows into an hourly table made by ``start_incremental_hourly``.
+
+    Next to the table, partial sums are kept per location, hour and load.
+    A merge replaces the partials of the loads it carries, then rebuilds
+    the hours of the UTC days those loads touch from all partials of those
+    days. Merging the same loads again, or rerunning after a failure,
+    gives the same table. Only the touched day folders are rewritten.
+    Returns the rebuilt hourly rows.
+    """
+    import datetime as dt
+
+    contrib_path = _contributions_path(table_path)
+    new_parts = _load_partials(new_rows).checkpoint(eager=True)
     touched = new_parts.select("day").distinct()
-    stored = spark.read.schema(STORED_HOURLY).parquet(table_path).select(
-        "location_name", "window_start", "price_sum", "price_count", "max_lmp_total", "row_count", "day"
-    )
-    old_parts = stored.join(touched, stored["day"].eqNullSafe(touched["day"]), "left_semi")
-    merged = marts.finish_hourly(marts.merge_hourly_partials(old_parts.drop("day").unionByName(new_parts.drop("day"))), keep_sums=True)
+    loads = new_parts.select("load_id").distinct()
+    stored = spark.read.schema(STORED_CONTRIBUTIONS).parquet(contrib_path)
+    kept = stored.join(touched, stored["day"].eqNullSafe(touched["day"]), "left_semi").join(loads, "load_id", "left_anti")
     # Materialize before rewriting the folders it was read from.
-    merged = merged.checkpoint(eager=True)
+    days = kept.unionByName(new_parts).checkpoint(eager=True)
+    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(contrib_path)
+    merged = marts.finish_hourly(marts.merge_hourly_partials(days.drop("load_id", "day")), keep_sums=True).checkpoint(eager=True)
     write_partitioned(merged, table_path, F.to_date("window_start"), "location_name", "overwrite", only_present_days=True)
-    loads = new_rows.select("load_id").distinct().withColumn("merged_at", F.lit(dt.datetime.now(dt.timezone.utc)))
-    loads.write.mode("append").parquet(loads_path)
-    new_parts.unpersist()
+    loads.withColumn("merged_at", F.lit(dt.datetime.now(dt.timezone.utc))).write.mode("append").parquet(f"{table_path}_merged_loads")
     return merged
 
 
@@ -191,8 +215,7 @@ def hourly_mart_merge(spark: SparkSession, tables_dir: str, load_bound=None) ->
     landed = landed_rows(spark, tables_dir)
     bound = _load_bound(landed, load_bound)
     path = run_folder(spark, "hourly_mart")
-    old = landed.where(load_number("load_id") <= bound)
-    write_hourly_table(marts.hourly_by_location(staging.stage_prices(old), keep_sums=True), path)
+    start_incremental_hourly(spark, path, landed.where(load_number("load_id") <= bound))
     merge_into_hourly(spark, path, landed.where(~(load_number("load_id") <= bound)))
     return read_hourly(spark, path)
 
@@ -214,8 +237,7 @@ def daily_mart_merge(spark: SparkSession, tables_dir: str, load_bound=None) -> D
     landed = landed_rows(spark, tables_dir)
     bound = _load_bound(landed, load_bound)
     hourly_path, daily_path = run_folder(spark, "hourly_mart"), run_folder(spark, "daily_mart")
-    old = landed.where(load_number("load_id") <= bound)
-    hourly = write_hourly_table(marts.hourly_by_location(staging.stage_prices(old), keep_sums=True), hourly_path)
+    hourly = start_incremental_hourly(spark, hourly_path, landed.where(load_number("load_id") <= bound))
     write_daily_table(marts.daily_summary(hourly), daily_path)
     touched = merge_into_hourly(spark, hourly_path, landed.where(~(load_number("load_id") <= bound)))
     merge_into_daily(spark, daily_path, hourly_path, touched)

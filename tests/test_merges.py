@@ -20,9 +20,12 @@ def test_merging_a_batch_twice_does_not_double(spark, data_dir, tmp_path):
     folder = f"{data_dir}/sf0.01"
     land = landed_rows(spark, folder)
     path = str(tmp_path / "hourly")
-    warehouse.write_hourly_table(marts.hourly_by_location(staging.stage_prices(land.limit(0)), keep_sums=True), path)
-    warehouse.merge_into_hourly(spark, path, land)
-    warehouse.merge_into_hourly(spark, path, land)
+    first_load = land.where("load_id = '1759261599.000000'")
+    warehouse.start_incremental_hourly(spark, path, first_load)
+    rest = land.where("load_id != '1759261599.000000'")
+    warehouse.merge_into_hourly(spark, path, rest)
+    warehouse.merge_into_hourly(spark, path, rest)
+    warehouse.merge_into_hourly(spark, path, rest.where("load_id = '1773136693.000000'"))
     once = warehouse.read_hourly(spark, path)
     assert _same(once, marts.hourly_by_location(staging.stage_prices(land)))
 
