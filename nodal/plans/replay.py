@@ -159,8 +159,10 @@ def publish_replay_log(
         if no_time:
             raise ValueError(f"{no_time} report files have no event time, so no flush sentinel can be built")
     messages = event_log.replay_messages(events, sentinel, offset_seconds, file_order="record_number").checkpoint(eager=True)
+    # Range-partitioned on (file, seq): each file's messages are written in
+    # sequence, and a very large file is split over several tasks.
     (
-        messages.repartition("source_file")
+        messages.repartitionByRange("source_file", "seq")
         .sortWithinPartitions("source_file", "seq")
         .withColumn("msg_offset", F.col("seq") - 1)
         .write.mode("overwrite")
