@@ -30,12 +30,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread(df)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame whose scan has fewer partitions than the parallelism."""
+SPREAD_LIMIT_BYTES = 1 << 30
+
+
+def spread(df: DataFrame, limit_bytes: int = SPREAD_LIMIT_BYTES) -> DataFrame:
+    """Round-robin a small scan that has fewer partitions than the parallelism.
+
+    Only inputs that Spark estimates at ``limit_bytes`` or less are spread,
+    so a large table is never reshuffled just to add tasks.
+    """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(target) if size <= limit_bytes else df
 
 
 def landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
