@@ -176,10 +176,21 @@ def read_late(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     return spark.read.parquet(layout.late).drop("batch_id")
 
 
+def new_stream_layout(spark: SparkSession, name: str) -> StreamLayout:
+    """Start a result table from scratch: a new folder with an empty typed table and no checkpoint.
+
+    A stream restarted on an existing layout resumes where it stopped; a new
+    layout replays the log from its start into an empty table.
+    """
+    layout = StreamLayout(run_folder(spark, name))
+    spark.createDataFrame([], STREAM_RESULT).write.mode("overwrite").parquet(layout.batch(layout.results, -1))
+    return layout
+
+
 def stream_log_folder(spark: SparkSession, log_path: str, window_minutes: int = et.WINDOW_MINUTES, root: str | None = None) -> DataFrame:
     """Run the stream over a log folder or file to the end and return the result table."""
     use_utc(spark)
-    layout = StreamLayout(root or run_folder(spark, f"stream_{window_minutes}min"))
+    layout = StreamLayout(root) if root else new_stream_layout(spark, f"stream_{window_minutes}min")
     query = run_hourly_stream(message_stream_from_files(spark, log_path), layout, window_minutes)
     query.awaitTermination()
     if query.exception():
