@@ -132,7 +132,7 @@ def lateness_by_run(runs: DataFrame, decoded: DataFrame, delay_seconds: int = WA
 # check: the watermark is a running maximum over the whole log in order.
 DECODED_LOG_SQL = r"""
 WITH decoded AS (
-  SELECT msg_partition, msg_offset, published_at, payload,
+  SELECT msg_partition, msg_offset, timezone('UTC', published_at) AS published_at, payload,
          CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS valid
   FROM price_messages
 ), fields AS (

@@ -69,7 +69,8 @@ TABLES = ["landed_rows", "report_lines", "price_messages", "replay_runs"]
 
 def duck(folder: str, sql: str):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # The statements must not depend on the session zone.
+    con.execute("SET TimeZone = 'America/Chicago'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con.execute(sql).fetchall()
