@@ -31,16 +31,20 @@ def _parallelism(df: DataFrame) -> int:
 def sorted_ranges(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
     """Rows range-partitioned and sorted on ``order``, materialized in the checkpoint folder.
 
-    The sorted rows are cached while the checkpoint is written, so the sort
-    runs once; the cache is released once the checkpoint holds the rows.
+    Range partitioning reads its input twice (to sample the bounds, then to
+    shuffle) and writing a checkpoint recomputes what it writes, so the input
+    and the sorted rows are cached while the checkpoint is written and
+    released once it holds the rows.
     """
     shared_root(df.sparkSession)
     n = partitions or _parallelism(df)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = source.repartitionByRange(n, *order).sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return ranged.checkpoint(eager=True)
     finally:
         ranged.unpersist()
+        source.unpersist()
 
 
 def number_rows(
