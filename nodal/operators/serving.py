@@ -222,3 +222,55 @@ HOURLY_PRICE_SPREAD_SQL = _over_hourly(
               first(location_name ORDER BY avg_lmp_total, location_name COLLATE "C") AS lowest_location
        FROM hourly_out WHERE window_start IS NOT NULL AND avg_lmp_total IS NOT NULL GROUP BY window_start"""
 )
+
+
+SPIKE_LOOKBACK_HOURS = 24
+SPIKE_RATIO = 2.0
+SPIKE_MIN_HISTORY = 12
+
+
+def price_spikes(
+    hourly: DataFrame, lookback_hours: int = SPIKE_LOOKBACK_HOURS, ratio: float = SPIKE_RATIO, min_history: int = SPIKE_MIN_HISTORY
+) -> DataFrame:
+    """Location-hours whose maximum price jumps far above the location's own recent level.
+
+    The recent level is the mean of the location's hourly averages over the
+    ``lookback_hours`` preceding hourly rows (at least ``min_history`` of them
+    with a price); an hour is a spike when its maximum is at least ``ratio``
+    times that level and the level is positive. The window runs over the
+    hourly table, one row per location and hour, so a location's series is
+    bounded by the time span rather than by its number of source rows.
+    """
+    rows = hourly.where(F.col("window_start").isNotNull())
+    spec = Window.partitionBy("location_name").orderBy("window_start").rowsBetween(-lookback_hours, -1)
+    history = rows.select(
+        "location_name",
+        "window_start",
+        "max_lmp_total",
+        F.avg(F.col("avg_lmp_total").cast("double")).over(spec).alias("recent_avg_lmp_total"),
+        F.count("avg_lmp_total").over(spec).alias("history_hours"),
+    )
+    return history.where(
+        (F.col("history_hours") >= min_history)
+        & (F.col("recent_avg_lmp_total") > 0)
+        & (F.col("max_lmp_total").cast("double") >= F.col("recent_avg_lmp_total") * ratio)
+    ).select(
+        "location_name",
+        "window_start",
+        "max_lmp_total",
+        "recent_avg_lmp_total",
+        (F.col("max_lmp_total").cast("double") / F.col("recent_avg_lmp_total")).alias("spike_ratio"),
+    )
+
+
+PRICE_SPIKES_SQL = _over_hourly(
+    """SELECT location_name, window_start, max_lmp_total, recent_avg_lmp_total,
+              CAST(max_lmp_total AS DOUBLE) / recent_avg_lmp_total AS spike_ratio
+       FROM (
+         SELECT location_name, window_start, max_lmp_total,
+                avg(CAST(avg_lmp_total AS DOUBLE)) OVER w AS recent_avg_lmp_total,
+                count(avg_lmp_total) OVER w AS history_hours
+         FROM hourly_out WHERE window_start IS NOT NULL
+         WINDOW w AS (PARTITION BY location_name ORDER BY window_start ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING))
+       WHERE history_hours >= 12 AND recent_avg_lmp_total > 0 AND CAST(max_lmp_total AS DOUBLE) >= recent_avg_lmp_total * 2.0"""
+)

@@ -47,3 +47,7 @@ def hourly_series(spark: SparkSession, tables_dir: str, market_date=None, locati
 
 def hourly_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.hourly_price_spread(stored_tables(spark, tables_dir)[0])
+
+
+def price_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.price_spikes(stored_tables(spark, tables_dir)[0])

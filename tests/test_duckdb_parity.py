@@ -61,6 +61,7 @@ CASES = {
     "report_violations": (report_jobs.report_violations, reports.REPORT_VIOLATIONS_SQL),
     "read_report_lenient": (report_jobs.read_report_lenient, reports.READ_REPORT_LENIENT_SQL),
     "hourly_price_spread": (serving_jobs.hourly_price_spread, serving.HOURLY_PRICE_SPREAD_SQL),
+    "price_spikes": (serving_jobs.price_spikes, serving.PRICE_SPIKES_SQL),
     "component_mismatches": (audits.component_mismatches, quality.COMPONENT_MISMATCHES_SQL),
 }
 
