@@ -83,3 +83,17 @@ def test_serving_on_golden(spark):
     assert serving.market_dates(daily).orderBy("position").first()["market_date"] == dt.date(2026, 3, 18)
     opts = {r["location_name"]: r["is_default"] for r in serving.location_options(daily, "2026-03-17").collect()}
     assert opts == {"HUB": True, "NODE_A": False, "NODE_B": False}
+
+
+def test_hourly_series_for_a_chosen_location_and_date(spark):
+    hourly = marts.hourly_by_location(golden(spark))
+    daily = marts.daily_summary(hourly)
+    rows = serving.hourly_series(hourly, daily, "2026-03-17", "NODE_A").orderBy("position").collect()
+    assert [(r["window_start"], r["row_count"], r["position"]) for r in rows] == [
+        (dt.datetime(2026, 3, 17, 4), 2, 1),
+        (dt.datetime(2026, 3, 17, 5), 1, 2),
+    ]
+    # Hour 24 of the 17th starts on the 18th in UTC but belongs to the 17th in New York.
+    hub = serving.hourly_series(hourly, daily, "2026-03-17", "HUB").collect()
+    assert len(hub) == 3
+    assert serving.top_locations_by_peak(daily, "2026-03-18", 10).count() == 1
