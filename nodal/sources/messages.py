@@ -14,7 +14,6 @@ from nodal.functions.values import parse_price_double
 
 CONTROL_FLUSH = "watermark_flush"
 EVENT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
-_KEYS = "market_timestamp_utc string, location_name string, lmp_total string, replay_control string, ingest_run_id string"
 
 # Total order of the log: broker append time, then partition and offset.
 LOG_ORDER = ["published_at", "msg_partition", "msg_offset"]
@@ -27,20 +26,22 @@ def event_time(text) -> F.Column:
 
 
 def decode_messages(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
-    """One decoded row per message, with validity, event time and numeric price."""
-    valid = F.json_object_keys("payload").isNotNull()
-    parsed = F.from_json("payload", _KEYS)
+    """One decoded row per message, with validity, event time and numeric price.
+
+    The payload is parsed once, as a map of keys to text: a payload that is
+    not one JSON object gives no map, which is what marks it invalid.
+    """
+    parsed = F.from_json("payload", "map<string,string>")
     out = messages.select(
         "msg_partition",
         "msg_offset",
         "published_at",
         *(["payload"] if keep_payload else []),
-        valid.alias("valid"),
         parsed.alias("_p"),
     )
     fields = ["market_timestamp_utc", "location_name", "lmp_total", "replay_control", "ingest_run_id"]
     out = out.select(
-        "*", *[F.when(F.col("valid"), F.col(f"_p.{f}")).alias(f) for f in fields]
+        "*", F.col("_p").isNotNull().alias("valid"), *[F.col("_p").getItem(f).alias(f) for f in fields]
     ).drop("_p")
     return out.select(
         "*",
