@@ -33,3 +33,11 @@ def test_daily_table_has_no_join_and_no_python(spark, data_dir):
     daily = warehouse.daily_table(spark, f"{data_dir}/sf0.01")
     text = plan(daily)
     assert "Join" not in text and "Python" not in text
+
+
+def test_hourly_series_prunes_utc_day_folders(spark, data_dir):
+    from nodal.plans import serving as jobs
+
+    text = plan(jobs.hourly_series(spark, f"{data_dir}/sf0.01", "2026-03-08", "HUB.MERIDIAN"))
+    assert "PartitionFilters: [isnotnull(day" in text
+    assert "Python" not in text
