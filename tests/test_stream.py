@@ -121,6 +121,16 @@ def test_split_log_equals_one_batch(spark, data_dir, tmp_path):
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     joined = streamed.alias("s").join(batch.alias("b"), ["location_name", "window_start"])
     assert joined.where(F.abs(F.col("s.avg_lmp_total") - F.col("b.avg_lmp_total")) > 1e-9).count() == 0
+    from nodal.sources.messages import data_messages
+    from nodal.streaming.hourly_job import read_late
+
+    late = read_late(spark, layout).select("msg_partition", "msg_offset", "window_start", "watermark")
+    want = et.late_messages(decode_messages(messages)).select("msg_partition", "msg_offset", "window_start", "watermark")
+    keys = ["msg_partition", "msg_offset", "window_start", "watermark"]
+    assert late.count() == want.count()
+    assert late.join(want, keys, "left_anti").count() == 0 and want.join(late, keys, "left_anti").count() == 0
+    counted = et.with_watermark(decode_messages(messages)).where(~F.col("is_control") & ~F.col("is_late")).count()
+    assert counted + late.count() == data_messages(decode_messages(messages)).count()
 
 
 def test_builtin_watermark_stream_closes_windows_with_the_sentinel(spark, tmp_path):
