@@ -1,0 +1 @@
+"""Readers: lake tables, report records and the decoded event log."""

@@ -1,0 +1 @@
+"""Event-time windows with a per-message watermark, and the hourly streaming jobs."""
