@@ -9,6 +9,7 @@ operations. A folder holds ``shards`` (one row per document, in ascending
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -24,7 +25,7 @@ from nodal.llm.storage import stored
 from nodal.session import run_folder
 
 END_ID = 2
-_MOST_WORDS = 400_000
+_MOST_WORDS = 1_000_000
 #: Byte lengths of the four ids that one control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
@@ -66,6 +67,7 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(model)
         self.merges = self.tokenizer.model
         self.type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.code = "H" if self.type == "<u2" else "I"
         latin = [chr(c) for c in range(0x41, 0x130) if chr(c).isalpha()]
         self.plain = frozenset(latin)
         self.bytes_of = {ord(c): self._written(c) for c in latin}
@@ -74,6 +76,9 @@ class WordIds(dict):
         normal = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
         return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
 
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+
     def __missing__(self, word: str) -> bytes:
         if len(self) > _MOST_WORDS:
             self.clear()
@@ -81,14 +86,14 @@ class WordIds(dict):
         if core != word and self.plain.issuperset(core) and core:
             ids = self[core] + self[word[len(core) :]]
         elif word and self.plain.issuperset(word):
-            ids = np.array([t.id for t in self.merges.tokenize(word.translate(self.bytes_of))], self.type).tobytes()
+            ids = self._packed([t.id for t in self.merges.tokenize(word.translate(self.bytes_of))])
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.type).tobytes()
+            ids = self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
     def encode(self, text: str, end_id: int) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) + np.array([end_id], self.type).tobytes()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) + self._packed([end_id])
 
 
 @lru_cache(maxsize=1)
