@@ -27,14 +27,13 @@ FOLDS, HELD_OUT_FOLD = 5, 0
 #: Texts scoring at least this are predicted to be good.
 THRESHOLD = 0.3
 _REPEAT, _EMPTY = 0, 1
-_MOST_WORDS = 300_000
+_MOST_WORDS = 1_000_000
 
 
-def subwords(word: str) -> np.ndarray:
-    """Buckets of a word and of its sequences of three and four characters, word ends marked."""
+def subwords(word: str) -> list[int]:
+    """Buckets of a word and of its sequences of four bytes, word ends marked."""
     marked = f"<{word}>".encode()
-    parts = {marked, *(marked[i : i + n] for n in (3, 4) for i in range(len(marked) - n + 1))}
-    return np.array(sorted({2 + zlib.crc32(part) % (BUCKETS - 2) for part in parts}))
+    return [2 + zlib.crc32(part) % (BUCKETS - 2) for part in (marked, *(marked[i : i + 4] for i in range(len(marked) - 3)))]
 
 
 def repeats(words: list[str]) -> int:
@@ -63,7 +62,7 @@ def _document(text: str) -> tuple[np.ndarray, np.ndarray]:
     share[_REPEAT] = same / (total + same)
     for word, n in Counter(words).items():
         parts = _sampled_subwords(word)
-        share[parts] += n / (total + same) / len(parts)
+        np.add.at(share, parts, n / (total + same) / len(parts))
     used = np.flatnonzero(share)
     return used, share[used]
 
@@ -100,12 +99,13 @@ class WordScores(dict):
 
     def __init__(self, model: Model) -> None:
         super().__init__()
-        self.model = model
+        self.weights, self.bias = model.weights.tolist(), model.bias
 
     def __missing__(self, word: str) -> float:
         if len(self) > _MOST_WORDS:
             self.clear()
-        self[word] = value = float(self.model.weights[subwords(word)].mean())
+        parts = subwords(word)
+        self[word] = value = sum(map(self.weights.__getitem__, parts)) / len(parts)
         return value
 
     def score(self, text: str) -> float:
@@ -113,10 +113,16 @@ class WordScores(dict):
         words = text.split()
         if words:
             same = repeats(words)
-            odds = (sum(map(self.__getitem__, words)) + same * self.model.weights[_REPEAT]) / (len(words) + same)
+            odds = (sum(map(self.__getitem__, words)) + same * self.weights[_REPEAT]) / (len(words) + same)
         else:
-            odds = self.model.weights[_EMPTY]
-        return float(1 / (1 + np.exp(-np.clip(odds + self.model.bias, -500, 500))))
+            odds = self.weights[_EMPTY]
+        return float(1 / (1 + np.exp(-np.clip(odds + self.bias, -500, 500))))
+
+
+@lru_cache(maxsize=1)
+def _word_scores(weights: bytes, bias: float) -> WordScores:
+    """One store of word scores for all tasks that a worker process runs with the same model."""
+    return WordScores(Model(np.frombuffer(weights), bias))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -130,9 +136,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     held_out = in_fold(FOLDS, HELD_OUT_FOLD)
     sample = labelled_sample(docs, labels, "quality", held_out, sample_rows).orderBy("doc_id")
     model = fit((r["text"], r["label"]) for r in sample.toLocalIterator())
+    weights, bias = model.weights.tobytes(), model.bias
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordScores(model)
+        words = _word_scores(weights, bias)
         for batch in batches:
             scores = [words.score(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -30,9 +31,11 @@ PREFIXES = (4, 5, 6)
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l"}
 _GAPS = ".-_*~'"
 _EDGE = ".,;:!?\"'()[]{}<>|*#$%&-_~"
+_OPENING = _EDGE.replace("$", "").replace("|", "")
 _SYMBOLS = 64
 _SWAP, _DROP = -1.0, -0.5
-_MOST_WORDS = 300_000
+_MOST_WORDS = 1_000_000
+_TRIPLE = re.compile(r"(.)\1\1")
 _DISGUISED = re.compile(r"[^\W\d_][^\w\s]*[\d@$!|+€£.\-_*~']|[\d@$!|+€£][^\w\s]*[^\W\d_]|([^\W\d_])\1\1")
 
 
@@ -101,21 +104,29 @@ def restore(word: str, model: np.ndarray) -> str:
 
 
 def spaced_words(words: list[str]) -> list[str]:
-    """Words written with gaps: three or more single characters in a row, joined."""
+    """Words written with gaps: three or more single characters in a row, joined.
+
+    The first character may be a word of its own, such as an article, so the
+    word is also given without it.
+    """
     if sum(map((1).__eq__, map(len, words))) < 3:
         return []
     runs = ("".join(run) for single, run in groupby(words, key=lambda w: len(w) == 1) if single)
-    return [run for run in runs if len(run) > 2]
+    return [word for run in runs if len(run) > 2 for word in (run, run[1:])]
+
+
+def plain_forms(word: str, model: np.ndarray) -> list[str]:
+    """A word without case and outer signs; if it looks disguised, also what it stands for."""
+    plain = word.lower().lstrip(_OPENING).rstrip(_EDGE)
+    if plain.isalpha() and not _TRIPLE.search(plain) or len(plain) > 64 or not _DISGUISED.search(plain):
+        return [plain]
+    restored = restore(plain, model)
+    return [plain, restored, "".join(c for c, _ in groupby(restored))]
 
 
 def marks(word: str, model: np.ndarray) -> list[str]:
-    """The word in plain form and its beginnings, under which it is looked up."""
-    plain = word.lower().strip(_EDGE)
-    forms = [plain]
-    if len(word) <= 64 and _DISGUISED.search(word):
-        forms += [restore(word.strip(".,;:?\"'()[]{}"), model), restore(plain, model)]
-        forms.append("".join(c for c, _ in groupby(forms[-1])))
-    return [x for form in dict.fromkeys(forms) if form for x in (f"{form} ", *(form[:n] for n in PREFIXES if len(form) >= n))]
+    """The plain forms of a word and their beginnings, under which it is looked up."""
+    return [x for form in plain_forms(word, model) if form for x in (f"{form} ", *(form[:n] for n in PREFIXES if len(form) >= n))]
 
 
 class ToxicWords(dict):
@@ -128,8 +139,8 @@ class ToxicWords(dict):
     def __missing__(self, word: str) -> str:
         if len(self) > _MOST_WORDS:
             self.clear()
-        known = [m for m in marks(word, self.model) if m in self.weights]
-        self[word] = mark = max(known, key=self.weights.__getitem__, default="")
+        known = self.weights.keys() & marks(word, self.model)
+        self[word] = mark = max(sorted(known), key=self.weights.__getitem__) if known else ""
         return mark
 
     def score(self, text: str) -> float:
@@ -227,6 +238,12 @@ def learn_marks(sample: DataFrame, model: np.ndarray) -> tuple[dict[str, float],
     return dict(zip(chosen["mark"], ratio.astype(float))), prior
 
 
+@lru_cache(maxsize=1)
+def _toxic_words(weights: tuple[tuple[str, float], ...], prior: float, model: bytes) -> ToxicWords:
+    """One store of word marks for all tasks that a worker process runs with the same model."""
+    return ToxicWords(dict(weights), prior, np.frombuffer(model).reshape((_SYMBOLS,) * 3))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Learn from labelled documents outside the held-out fold and score every whole text.
 
@@ -239,9 +256,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     held_out = in_fold(FOLDS, HELD_OUT_FOLD)
     model = character_model(docs)
     weights, prior = learn_marks(labelled_sample(docs, labels, "toxic", held_out, sample_rows), model)
+    known = tuple(sorted(weights.items())), prior, model.tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = ToxicWords(weights, prior, model)
+        words = _toxic_words(*known)
         for batch in batches:
             scores = [words.score(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
