@@ -161,11 +161,12 @@ def _surprise(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     return np.where(rate > share, gain, 0.0)
 
 
-def choose_marks(documents: list[list[int]], clean: np.ndarray, share: float, least: float) -> list[int]:
+def choose_marks(names: list[str], documents: list[list[int]], clean: np.ndarray, share: float, least: float) -> list[int]:
     """The marks that explain toxic documents, strongest first.
 
     A mark counts only the documents that two stronger marks have not already
     explained, so the other words of a much-copied toxic text prove nothing.
+    Of a word and its beginnings only the strongest is taken.
     """
     mark = np.array([m for found in documents for m in found], np.int64)
     document = np.repeat(np.arange(len(documents)), [len(found) for found in documents])
@@ -178,7 +179,8 @@ def choose_marks(documents: list[list[int]], clean: np.ndarray, share: float, le
         if gain[best] <= least:
             break
         chosen.append(best)
-        used[best] = True
+        stem = names[best].strip()
+        used |= np.array([name.startswith(stem) or stem.startswith(name.strip()) for name in names])
         open_[document[mark == best]] -= 1
     return chosen
 
@@ -223,8 +225,11 @@ def learn_marks(sample: DataFrame, model: np.ndarray) -> tuple[dict[str, float],
     uses = stored(uses.filter("clean + toxic > 2"), "toxic_marks")
     least = float(np.log(max(1, uses.filter(F.col("mark").endswith(" ")).count())))
     one_sided = uses.filter(F.col("toxic") * (1 - share) > F.col("clean") * share).toPandas()
-    one_sided = one_sided[_surprise(one_sided["toxic"].to_numpy(), one_sided["clean"].to_numpy(), share) > least].sort_values("mark")
-    number = {m: k for k, m in enumerate(one_sided["mark"])}
+    one_sided = one_sided[_surprise(one_sided["toxic"].to_numpy(), one_sided["clean"].to_numpy(), share) > least]
+    # Among equally strong marks, long beginnings come first and whole words last.
+    one_sided = one_sided.sort_values("mark", key=lambda marks: marks.map(lambda m: (m[-1] == " ", -len(m), m)))
+    names = one_sided["mark"].tolist()
+    number = {m: k for k, m in enumerate(names)}
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, list[str]] = {}
@@ -233,7 +238,7 @@ def learn_marks(sample: DataFrame, model: np.ndarray) -> tuple[dict[str, float],
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], ["marks"])
 
     documents = [r["marks"] for r in sample.filter("label = 1").mapInArrow(explain, "marks array<int>").collect()]
-    chosen = one_sided.iloc[choose_marks(documents, one_sided["clean"].to_numpy(), share, least)]
+    chosen = one_sided.iloc[choose_marks(names, documents, one_sided["clean"].to_numpy(), share, least)]
     ratio = np.log((chosen["toxic"] + share) / (toxic + 1)) - np.log((chosen["clean"] + 1 - share) / (clean + 1))
     return dict(zip(chosen["mark"], ratio.astype(float))), prior
 
