@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 MARKET_ZONE = "America/New_York"
 # Market dates are month/day/four-digit year; leading zeros are optional.
 MARKET_DATE_PATTERN = "M/d/yyyy"
-# Hour labels beyond this distance from the day are treated as unparseable.
-_HOUR_GUARD = 1_000_000
+# Unix seconds of the first and last instants a timestamp can hold: years 1 to 9999.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def _c(c) -> Column:
@@ -34,10 +34,10 @@ def parse_hour(text) -> Column:
 
 
 def market_hour_start(market_date, hour_ending, zone: str = MARKET_ZONE) -> Column:
-    """UTC start of the market hour for a parsed date and an integer hour."""
-    d, h = _c(market_date), _c(hour_ending)
-    wall = F.timestamp_seconds(F.unix_date(d).cast("bigint") * 86400 + (h - 1) * 3600)
-    return F.when(d.isNotNull() & h.between(-_HOUR_GUARD, _HOUR_GUARD), F.to_utc_timestamp(wall, zone))
+    """UTC start of the market hour for a parsed date and an integer hour; null where no timestamp can hold it."""
+    seconds = F.try_add(F.unix_date(_c(market_date)).cast("bigint") * 86400 - 3600, F.try_multiply(_c(hour_ending).cast("bigint"), F.lit(3600).cast("bigint")))
+    wall = F.timestamp_seconds(F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds))
+    return F.to_utc_timestamp(wall, zone)
 
 
 def local_date(ts, zone: str = MARKET_ZONE) -> Column:

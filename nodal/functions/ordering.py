@@ -28,18 +28,22 @@ def _parallelism(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def sorted_ranges(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+def sorted_ranges(df: DataFrame, order: Sequence[Column], partitions: int | None = None, name: str | None = None) -> DataFrame:
     """Rows range-partitioned and sorted on ``order``, materialized in the checkpoint folder.
 
     Range partitioning reads its input twice (to sample the bounds, then to
     shuffle) and writing a checkpoint recomputes what it writes, so the input
     and the sorted rows are cached while the checkpoint is written and
-    released once it holds the rows.
+    released once it holds the rows. ``name`` adds the number of each row's
+    range as a stored column.
     """
     shared_root(df.sparkSession)
     n = partitions or _parallelism(df)
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = source.repartitionByRange(n, *order).sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = source.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    if name:
+        ranged = ranged.withColumn(name, F.spark_partition_id())
+    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return ranged.checkpoint(eager=True)
     finally:
@@ -91,8 +95,8 @@ def running_max_before(
     result is null where nothing is earlier. Only one maximum per partition
     reaches the driver.
     """
-    ranged = sorted_ranges(df, order, partitions)
-    maxima = ranged.groupBy(F.spark_partition_id().alias("p")).agg(F.max(value).alias("m")).collect()
+    ranged = sorted_ranges(df, order, partitions, "_range")
+    maxima = ranged.groupBy(F.col("_range").alias("p")).agg(F.max(value).alias("m")).collect()
     by_part = {r["p"]: r["m"] for r in maxima}
     before: dict[int, int | None] = {}
     running = initial
@@ -101,24 +105,24 @@ def running_max_before(
         m = by_part[p]
         if m is not None and (running is None or m > running):
             running = m
-    schema = T.StructType(list(ranged.schema.fields) + [T.StructField(name, T.LongType(), True)])
+    schema = T.StructType([f for f in ranged.schema.fields if f.name != "_range"] + [T.StructField(name, T.LongType(), True)])
     floor = np.iinfo(np.int64).min
 
     def scan(batches):
-        from pyspark import TaskContext
-
-        carried = before.get(TaskContext.get().partitionId(), initial)
+        # A task may hold several ranges, one after the other: each starts from its own earlier maximum.
+        current, carried = None, floor
         for pdf in batches:
-            v = pdf[value].to_numpy(dtype=np.int64)
-            if len(v) == 0:
-                yield pdf.assign(**{name: pd.Series([], dtype="Int64")})
-                continue
-            start = floor if carried is None else carried
-            prev = np.concatenate(([start], np.maximum.accumulate(v)[:-1]))
-            prev = np.maximum(prev, start)
+            v, ranges = pdf[value].to_numpy(dtype=np.int64), pdf.pop("_range").to_numpy()
+            prev = np.empty(len(v), np.int64)
+            bounds = [0, *(np.flatnonzero(np.diff(ranges)) + 1), len(v)] if len(v) else []
+            for a, b in zip(bounds, bounds[1:]):
+                if ranges[a] != current:
+                    current = int(ranges[a])
+                    carried = floor if before[current] is None else before[current]
+                prev[a:b] = np.maximum(np.concatenate(([carried], np.maximum.accumulate(v[a:b])[:-1])), carried)
+                carried = int(max(carried, v[a:b].max()))
             col = pd.Series(prev, dtype="Int64", index=pdf.index)
             col[prev == floor] = pd.NA
-            carried = int(max(start, v.max()))
             yield pdf.assign(**{name: col})
 
     return ranged.mapInPandas(scan, schema)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from nodal.schemas import PRICE
 
 
+_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -17,13 +20,14 @@ def parse_price(text) -> Column:
 
     Empty text, ``n/a``, currency signs and thousands separators give null.
     """
-    return _c(text).try_cast(PRICE)
+    return F.when(F.trim(_c(text)).rlike(_NUMBER), _c(text).try_cast(PRICE))
 
 
 def parse_price_double(text) -> Column:
-    """Price text as a double; empty, non-numeric and NaN text give null."""
-    v = F.trim(_c(text)).try_cast("double")
-    return F.when(~F.isnan(v), v)
+    """Price text as a double; null unless it is a finite number in plain or exponent notation."""
+    t = F.trim(_c(text))
+    v = t.try_cast("double")
+    return F.when(t.rlike(_NUMBER) & (F.abs(v) < float("inf")), v)
 
 
 def load_number(load_id) -> Column:

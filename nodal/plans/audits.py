@@ -91,7 +91,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from nodal.plans.replay import stream_result_table
+    from nodal.plans.replay import stream_hourly_lmp
 
     stg, hourly, daily = _models(spark, tables_dir)
     layers = {
@@ -99,7 +99,7 @@ def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "staging": stg,
         "hourly": hourly,
         "daily": daily,
-        "stream": stream_result_table(spark, tables_dir),
+        "stream": stream_hourly_lmp(spark, tables_dir),
     }
     return quality.layer_row_counts(layers)
 

@@ -99,30 +99,19 @@ def stream_window_15min(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_log_folder(spark, f"{tables_dir.rstrip('/')}/price_messages.parquet", 15)
 
 
-_STREAMS: dict[tuple[str, str], DataFrame] = {}
-
-
-def stream_result_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hourly stream's result table over ``tables_dir``, run on first use."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _STREAMS:
-        _STREAMS[key] = stream_hourly_lmp(spark, tables_dir)
-    return _STREAMS[key]
-
-
 def check_stream_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_stream_sink(stream_result_table(spark, tables_dir))
+    return quality.check_stream_sink(stream_hourly_lmp(spark, tables_dir))
 
 
 def window_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.window_profile(stream_result_table(spark, tables_dir))
+    return quality.window_profile(stream_hourly_lmp(spark, tables_dir))
 
 
 def reconcile_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare stream and hourly table; write the comparison and its status counts."""
     hourly, _ = stored_tables(spark, tables_dir)
     path = run_folder(spark, "reconcile_hourly")
-    cmp = reconcile.reconcile_paths(stream_result_table(spark, tables_dir), hourly)
+    cmp = reconcile.reconcile_paths(stream_hourly_lmp(spark, tables_dir), hourly)
     cmp.write.mode("overwrite").parquet(f"{path}/comparison")
     stored = spark.read.parquet(f"{path}/comparison")
     reconcile.status_summary(stored).write.mode("overwrite").parquet(f"{path}/summary")
@@ -131,7 +120,7 @@ def reconcile_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, daily = stored_tables(spark, tables_dir)
-    return reconcile.reconcile_daily(stream_result_table(spark, tables_dir), daily)
+    return reconcile.reconcile_daily(stream_hourly_lmp(spark, tables_dir), daily)
 
 
 def publish_replay_log(

@@ -82,21 +82,18 @@ def peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.peak_hour(hourly_table(spark, tables_dir))
 
 
-# Stored tables built once per landing table and session, shared by the
-# serving and audit jobs that read them.
-_BUILT: dict[tuple[str, str], tuple[str, str]] = {}
+def build_tables(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Build the hourly and daily tables from what is landed now; returns their folders."""
+    use_utc(spark)
+    hourly_path, daily_path = run_folder(spark, "hourly_mart"), run_folder(spark, "daily_mart")
+    hourly = write_hourly_table(hourly_table(spark, tables_dir), hourly_path)
+    write_daily_table(marts.daily_summary(hourly), daily_path)
+    return hourly_path, daily_path
 
 
 def stored_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The hourly and daily tables over ``tables_dir``, built on first use."""
-    use_utc(spark)
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _BUILT:
-        hourly_path, daily_path = run_folder(spark, "hourly_mart"), run_folder(spark, "daily_mart")
-        hourly = write_hourly_table(hourly_table(spark, tables_dir), hourly_path)
-        write_daily_table(marts.daily_summary(hourly), daily_path)
-        _BUILT[key] = (hourly_path, daily_path)
-    hourly_path, daily_path = _BUILT[key]
+    """The hourly and daily tables over what is landed now."""
+    hourly_path, daily_path = build_tables(spark, tables_dir)
     return read_hourly(spark, hourly_path), read_daily(spark, daily_path)
 
 
@@ -119,11 +116,6 @@ def read_daily(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_DAILY).parquet(path).select(*DAILY_COLUMNS)
 
 
-def stored_hourly_with_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored_tables(spark, tables_dir)
-    return read_hourly(spark, _BUILT[(spark.sparkContext.applicationId, tables_dir)][0], with_day=True)
-
-
 def default_merge_load(landed: DataFrame):
     """Smallest load id (as a number) with at least half of the landed rows at or below it."""
     from pyspark.sql import Window
@@ -172,7 +164,7 @@ def start_incremental_hourly(spark: SparkSession, table_path: str, rows: DataFra
     """Create an hourly table that later loads can be merged into."""
     use_utc(spark)
     parts = _load_partials(rows)
-    parts.write.mode("overwrite").partitionBy("day").parquet(_contributions_path(table_path))
+    write_partitioned(parts, _contributions_path(table_path), "day", "location_name")
     contributions = spark.read.schema(STORED_CONTRIBUTIONS).parquet(_contributions_path(table_path))
     return write_hourly_table(marts.finish_hourly(marts.merge_hourly_partials(contributions.drop("load_id", "day")), keep_sums=True), table_path)
 
@@ -197,7 +189,7 @@ def merge_into_hourly(spark: SparkSession, table_path: str, new_rows: DataFrame)
     kept = stored.join(touched, stored["day"].eqNullSafe(touched["day"]), "left_semi").join(loads, "load_id", "left_anti")
     # Materialize before rewriting the folders it was read from.
     days = kept.unionByName(new_parts).checkpoint(eager=True)
-    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(contrib_path)
+    write_partitioned(days, contrib_path, "day", "location_name", only_present_days=True)
     merged = marts.finish_hourly(marts.merge_hourly_partials(days.drop("load_id", "day")), keep_sums=True).checkpoint(eager=True)
     write_partitioned(merged, table_path, F.to_date("window_start"), "location_name", "overwrite", only_present_days=True)
     loads.withColumn("merged_at", F.lit(dt.datetime.now(dt.timezone.utc))).write.mode("append").parquet(f"{table_path}_merged_loads")

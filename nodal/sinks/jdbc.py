@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 RESULT_DDL = (
     "CREATE TABLE {table} ("
-    "location_name VARCHAR(1000) NOT NULL, window_start TIMESTAMP NOT NULL, window_end TIMESTAMP NOT NULL, "
+    "location_name TEXT NOT NULL, window_start TIMESTAMP NOT NULL, window_end TIMESTAMP NOT NULL, "
     "avg_lmp_total DOUBLE PRECISION, max_lmp_total DOUBLE PRECISION, row_count BIGINT NOT NULL, "
     "PRIMARY KEY (location_name, window_start))"
 )

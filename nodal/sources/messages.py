@@ -15,6 +15,8 @@ from nodal.functions.values import parse_price_double
 CONTROL_FLUSH = "watermark_flush"
 EVENT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
+_MARKER = "end_of_message"
+
 # Total order of the log: broker append time, then partition and offset.
 LOG_ORDER = ["published_at", "msg_partition", "msg_offset"]
 
@@ -28,17 +30,21 @@ def event_time(text) -> F.Column:
 def decode_messages(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
     """One decoded row per message, with validity, event time and numeric price.
 
-    The payload is parsed once, as a map of keys to text: a payload that is
-    not one JSON object gives no map, which is what marks it invalid.
+    The payload is parsed once, as the first of two objects in an array. The
+    second is a marker: it comes out second exactly when the payload is one
+    strict JSON object with nothing after it.
     """
-    parsed = F.from_json("payload", "map<string,string>")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    both = F.from_json(F.concat(F.lit("["), "payload", F.lit(f',{{"{_MARKER}":"1"}}]')), "array<map<string,string>>", strict)
     out = messages.select(
         "msg_partition",
         "msg_offset",
         "published_at",
         *(["payload"] if keep_payload else []),
-        parsed.alias("_p"),
+        both.alias("_both"),
     )
+    whole = (F.size("_both") == 2) & (F.get("_both", F.lit(1)).getItem(_MARKER) == "1")
+    out = out.withColumn("_p", F.when(whole, F.get("_both", F.lit(0)))).drop("_both")
     fields = ["market_timestamp_utc", "location_name", "lmp_total", "replay_control", "ingest_run_id"]
     out = out.select(
         "*", F.col("_p").isNotNull().alias("valid"), *[F.col("_p").getItem(f).alias(f) for f in fields]

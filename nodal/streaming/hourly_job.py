@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from nodal.schemas import PRICE_MESSAGES, STREAM_RESULT
 from nodal.session import path_exists, run_folder, use_utc
 from nodal.sources.messages import decode_messages
-from nodal.sources.tables import spread
 from nodal.streaming import event_time as et
 
 _PARTIAL_SCHEMA = (
@@ -30,6 +29,13 @@ _PARTIAL_SCHEMA = (
 )
 
 
+_CLOCK_SCHEMA = "max_event_micros bigint, last struct<published: bigint, msg_partition: int, msg_offset: bigint>"
+
+
+class LogOrderError(RuntimeError):
+    """Raised when a micro-batch reaches back before the messages of earlier ones, whose windows may be closed."""
+
+
 @dataclass(frozen=True)
 class StreamLayout:
     """Folders of one stream deployment: offsets checkpoint, state, results and late messages."""
@@ -56,8 +62,13 @@ class StreamLayout:
         return f"{base}/batch_id={batch_id}"
 
 
-def message_stream_from_files(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
-    """Read log files (Parquet, the message-log schema) as a stream, oldest file first."""
+def message_stream_from_files(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Read log files (Parquet, the message-log schema) as a stream.
+
+    By default a micro-batch takes all files that are there, so their order
+    and number do not matter. Limit ``files_per_trigger`` only for a log whose
+    files follow its publish order.
+    """
     reader = spark.readStream.schema(PRICE_MESSAGES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -105,23 +116,26 @@ class HourlyStream:
         self.emit = emit
 
     def _previous_state(self, spark: SparkSession, batch_id: int):
-        """Clock and open windows written by the batch before this one, if any."""
+        """Greatest event time, last log position and open windows written by the batch before this one, if any."""
         for b in range(batch_id - 1, -1, -1):
             folder = self.layout.batch(self.layout.state, b)
             if path_exists(spark, f"{folder}/clock/_SUCCESS"):
                 clock = spark.read.parquet(f"{folder}/clock").first()
                 opened = spark.read.schema(_PARTIAL_SCHEMA).parquet(f"{folder}/open")
-                return (clock["max_event_micros"] if clock else None), opened
-        return None, spark.createDataFrame([], _PARTIAL_SCHEMA)
+                return clock["max_event_micros"], clock["last"], opened
+        return None, None, spark.createDataFrame([], _PARTIAL_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         use_utc(spark)
-        prior_max, opened = self._previous_state(spark, batch_id)
-        decoded = decode_messages(spread(batch))
+        prior_max, prior_last, opened = self._previous_state(spark, batch_id)
+        decoded = decode_messages(batch)
         marked = et.with_watermark(decoded, self.delay_seconds, self.window_minutes, prior_max).persist()
         try:
-            batch_max = marked.agg(F.max(F.unix_micros("event_time"))).first()[0]
+            place = F.struct(F.unix_micros("published_at").alias("published"), "msg_partition", "msg_offset")
+            batch_max, first, last = marked.agg(F.max(F.unix_micros("event_time")), F.min(place), F.max(place)).first()
+            if first and prior_last and tuple(first) < tuple(prior_last):
+                raise LogOrderError(f"batch {batch_id} holds messages published before the last one counted, {tuple(prior_last)}")
             seen = [v for v in (prior_max, batch_max) if v is not None]
             new_max = max(seen) if seen else None
             counted = marked.where(~F.col("is_control") & ~F.col("is_late"))
@@ -139,7 +153,7 @@ class HourlyStream:
             ).write.mode("overwrite").parquet(self.layout.batch(self.layout.late, batch_id))
             folder = self.layout.batch(self.layout.state, batch_id)
             merged.where(~closes).write.mode("overwrite").parquet(f"{folder}/open")
-            spark.createDataFrame([(new_max,)], "max_event_micros bigint").write.mode("overwrite").parquet(f"{folder}/clock")
+            spark.createDataFrame([(new_max, last or prior_last)], _CLOCK_SCHEMA).write.mode("overwrite").parquet(f"{folder}/clock")
             merged.unpersist()
         finally:
             marked.unpersist()
