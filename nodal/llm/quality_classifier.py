@@ -27,7 +27,7 @@ FOLDS, HELD_OUT_FOLD = 5, 0
 #: Texts scoring at least this are predicted to be good.
 THRESHOLD = 0.3
 _REPEAT, _EMPTY = 0, 1
-_MOST_WORDS = 1_000_000
+_MOST_WORDS = 500_000
 
 
 def subwords(word: str) -> list[int]:

@@ -25,7 +25,7 @@ from nodal.llm.storage import stored
 from nodal.session import run_folder
 
 END_ID = 2
-_MOST_WORDS = 1_000_000
+_MOST_WORDS = 500_000
 #: Byte lengths of the four ids that one control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 

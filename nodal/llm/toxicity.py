@@ -34,7 +34,7 @@ _EDGE = ".,;:!?\"'()[]{}<>|*#$%&-_~"
 _OPENING = _EDGE.replace("$", "").replace("|", "")
 _SYMBOLS = 64
 _SWAP, _DROP = -1.0, -0.5
-_MOST_WORDS = 1_000_000
+_MOST_WORDS = 500_000
 _TRIPLE = re.compile(r"(.)\1\1")
 _DISGUISED = re.compile(r"[^\W\d_][^\w\s]*[\d@$!|+€£.\-_*~']|[\d@$!|+€£][^\w\s]*[^\W\d_]|([^\W\d_])\1\1")
 
