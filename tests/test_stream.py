@@ -45,7 +45,7 @@ class Log:
 
 
 def run(spark, log_folder, layout):
-    q = run_hourly_stream(message_stream_from_files(spark, f"{log_folder}/*/*.parquet"), layout)
+    q = run_hourly_stream(message_stream_from_files(spark, f"{log_folder}/*/*.parquet", 1), layout)
     q.awaitTermination()
     assert q.exception() is None
     return sorted((r["window_start"].strftime("%H:%M"), r["avg_lmp_total"], r["row_count"]) for r in read_results(spark, layout).collect())
@@ -112,7 +112,7 @@ def test_split_log_equals_one_batch(spark, data_dir, tmp_path):
             for n in names:
                 os.utime(os.path.join(root, n), (1_700_000_000 + i * 10,) * 2)
     layout = StreamLayout(str(tmp_path / "stream"))
-    q = run_hourly_stream(message_stream_from_files(spark, f"{folder}/*/*.parquet"), layout)
+    q = run_hourly_stream(message_stream_from_files(spark, f"{folder}/*/*.parquet", 1), layout)
     q.awaitTermination()
     streamed = read_results(spark, layout)
     batch = et.stream_result(decode_messages(messages))
@@ -142,7 +142,7 @@ def test_builtin_watermark_stream_closes_windows_with_the_sentinel(spark, tmp_pa
     log.add([event("04:30:00", "99")])
     log.add([event("04:40:00", "5")])
     results = str(tmp_path / "results")
-    q = run_builtin_watermark_stream(message_stream_from_files(spark, f"{log_dir}/*/*.parquet"), results, str(tmp_path / "ck"))
+    q = run_builtin_watermark_stream(message_stream_from_files(spark, f"{log_dir}/*/*.parquet", 1), results, str(tmp_path / "ck"))
     q.awaitTermination()
     got = sorted((r["window_start"].strftime("%H:%M"), r["avg_lmp_total"], r["row_count"]) for r in spark.read.parquet(results).collect())
     # Spark's watermark moves per batch: 04:30 still joins its window in the batch that closes
