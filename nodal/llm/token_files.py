@@ -12,10 +12,12 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,11 @@ from nodal.session import run_folder
 
 END_ID = 2
 _MOST_WORDS = 500_000
+_ROWS_AT_ONCE = 1000
+#: Signs that a tokenizer parts from the word they follow.
+_SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Stands for the end of a text; no word holds a line feed.
+_END_MARK = "\n"
 #: Byte lengths of the four ids that one control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
@@ -81,8 +88,9 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         if len(self) > _MOST_WORDS:
-            self.clear()
-        core = word.rstrip(".,")
+            for old in list(islice(self, _MOST_WORDS // 2, None)):
+                del self[old]
+        core = word.rstrip(_SIGNS)
         if core != word and self.plain.issuperset(core) and core:
             ids = self[core] + self[word[len(core) :]]
         elif word and self.plain.issuperset(word):
@@ -92,8 +100,24 @@ class WordIds(dict):
         self[word] = ids
         return ids
 
-    def encode(self, text: str, end_id: int) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) + self._packed([end_id])
+    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
+        """Packed ids of each text followed by ``end_id``.
+
+        Each different word is looked up once and its ids are copied to all its places.
+        """
+        split = pc.split_pattern(pc.binary_join_element_wise(pc.replace_substring(texts, "\n", " "), _END_MARK, " "), " ")
+        words = split.flatten().dictionary_encode()
+        packed = [self._packed([end_id]) if word == _END_MARK else self[word] for word in words.dictionary.to_numpy(zero_copy_only=False)]
+        ids = np.frombuffer(b"".join(packed), self.type)
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
+        places = words.indices.to_numpy()
+        n = sizes[places]
+        ends = np.cumsum(n)
+        shift = (np.cumsum(sizes) - sizes)[places] - (ends - n)
+        flat = ids[np.repeat(shift, n) + np.arange(n.sum())]
+        last_words = np.cumsum(pc.list_value_length(split).to_numpy()) - 1
+        bounds = np.concatenate([[0], ends[last_words]]).astype(np.int64) * ids.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(bounds), pa.py_buffer(flat)]).cast(pa.binary())
 
 
 @lru_cache(maxsize=1)
@@ -108,8 +132,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(model)
         for batch in batches:
-            ids = [words.encode(text.as_py(), end_id) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            for first in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                part = batch.slice(first, _ROWS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), words.encode(part.column("text"), end_id)], ["doc_id", "ids"])
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(run, "doc_id bigint, ids binary"), _word_ids(model).type
