@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nodal.functions.values import load_number
 from nodal.operators import landing, quality, staging
-from nodal.plans.warehouse import stored_tables
-from nodal.session import run_folder, use_utc
+from nodal.plans.warehouse import newest_load_before_merge, stored_tables
+from nodal.schemas import LANDED_COLUMNS
+from nodal.session import path_exists, run_folder, use_utc
+from nodal.sinks.tables import write_partitioned
 from nodal.sources.tables import landed_rows
 
+#: Folders of the current table; a merge rewrites those of the reports it carries.
+REPORT_GROUPS = 64
+
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.stage_prices(landed_rows(spark, tables_dir))
@@ -30,12 +37,37 @@ def load_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.load_row_counts(landed_rows(spark, tables_dir))
 
 
-def landing_latest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the current table (one row per file record, newest load) and return it."""
+def _current_rows(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(", ".join([*(f"{c} string" for c in LANDED_COLUMNS), "report_group int"])).parquet(path)
+
+
+def merge_into_current(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
+    """Merge landed rows into the current table at ``path``, newer loads replacing older rows.
+
+    Reports are spread over ``REPORT_GROUPS`` folders by name. Only the
+    folders of the reports that ``new_rows`` carries are read and rewritten;
+    merging the same rows again changes nothing.
+    """
+    group = F.pmod(F.hash("source_file"), F.lit(REPORT_GROUPS))
+    newest = landing.landing_latest_rows(new_rows).checkpoint(eager=True)
+    rows = newest
+    if path_exists(spark, path):
+        touched = newest.select(group.alias("report_group")).distinct()
+        rows = _current_rows(spark, path).join(touched, "report_group", "left_semi").select(*LANDED_COLUMNS).unionByName(newest)
+    # Materialize before rewriting the folders it was read from.
+    merged = landing.landing_latest_rows(rows).withColumn("report_group", group).checkpoint(eager=True)
+    write_partitioned(merged, path, "report_group", "source_row_number", only_present_days=True)
+
+
+def landing_latest_rows(spark: SparkSession, tables_dir: str, load_bound=None) -> DataFrame:
+    """Build the current table (one row per file record, newest load) up to load ``L``, then merge the later loads into it."""
     use_utc(spark)
+    landed = landed_rows(spark, tables_dir)
+    later = F.coalesce(load_number("load_id") > newest_load_before_merge(landed, load_bound), F.lit(True))
     path = run_folder(spark, "landing_current")
-    landing.landing_latest_rows(landed_rows(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    merge_into_current(spark, path, landed.where(~later))
+    merge_into_current(spark, path, landed.where(later))
+    return _current_rows(spark, path).select(*LANDED_COLUMNS)
 
 
 def dst_hour_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,8 +113,6 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All data tests; results are stored with the run time and returned."""
     import datetime as dt
 
-    from pyspark.sql import functions as F
-
     use_utc(spark)
     path = run_folder(spark, "data_tests")
     report = quality.quality_report(*_models(spark, tables_dir))

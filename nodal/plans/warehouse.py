@@ -129,7 +129,7 @@ def default_merge_load(landed: DataFrame):
     return cum.where(F.col("cum") * 2 >= total).select(F.min("n")).scalar()
 
 
-def _load_bound(landed: DataFrame, load_bound):
+def newest_load_before_merge(landed: DataFrame, load_bound):
     if load_bound is None:
         return default_merge_load(landed)
     return F.lit(str(load_bound)).try_cast("decimal(38,9)")
@@ -205,7 +205,7 @@ def hourly_mart_merge(spark: SparkSession, tables_dir: str, load_bound=None) ->
 
     use_utc(spark)
     landed = landed_rows(spark, tables_dir)
-    bound = _load_bound(landed, load_bound)
+    bound = newest_load_before_merge(landed, load_bound)
     path = run_folder(spark, "hourly_mart")
     start_incremental_hourly(spark, path, landed.where(load_number("load_id") <= bound))
     merge_into_hourly(spark, path, landed.where(~(load_number("load_id") <= bound)))
@@ -227,7 +227,7 @@ def daily_mart_merge(spark: SparkSession, tables_dir: str, load_bound=None) -> D
 
     use_utc(spark)
     landed = landed_rows(spark, tables_dir)
-    bound = _load_bound(landed, load_bound)
+    bound = newest_load_before_merge(landed, load_bound)
     hourly_path, daily_path = run_folder(spark, "hourly_mart"), run_folder(spark, "daily_mart")
     hourly = start_incremental_hourly(spark, hourly_path, landed.where(load_number("load_id") <= bound))
     write_daily_table(marts.daily_summary(hourly), daily_path)
