@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nodal.llm.storage import stored
+from nodal.llm.storage import stored, with_new_text
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -201,10 +201,8 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     _, pieces = draw_words(docs)
     ranges = pieces.groupBy("row", "turn").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_ranges"), F.sum(F.col("last") - F.col("first")).alias("_taken"))
     text = F.coalesce("text", F.lit(""))
-    rows = docs.withColumn("row", F.xxhash64("doc_id", "source", text)).dropDuplicates(["row"]).join(ranges, "row")
-    words = F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")
+    packed = docs.select(F.xxhash64("doc_id", "source", text).alias("row"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc"))
+    rows = packed.dropDuplicates(["row"]).join(ranges, "row")
+    words = F.split(F.btrim("_doc.text", F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")
     part = F.transform(F.array(words), lambda w: F.array_join(F.flatten(F.transform("_ranges", lambda r: F.slice(w, (r["first"] + 1).cast("int"), (r["last"] - r["first"]).cast("int")))), " "))[0]
-    mixed = rows.withColumn("text", F.when(F.size(words) == F.col("_taken"), F.col("text")).otherwise(part))
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)
+    return with_new_text(rows, "_doc", F.when(F.size(words) == F.col("_taken"), F.col("_doc.text")).otherwise(part), docs)

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nodal.llm.storage import stored
+from nodal.llm.storage import stored, with_new_text
 
 WORD_BREAKS = " \t\n\x0b\f\r"
 PHRASE_WORDS = 5
@@ -85,6 +85,11 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64("source", F.regexp_replace(plain, r"[\x20\x09-\x0D]+", " "))
 
 
+def _row_name() -> Column:
+    """A hash that names a row; repeated rows share it."""
+    return F.xxhash64("doc_id", "source", F.coalesce("text", F.lit("")))
+
+
 def judge_documents(docs: DataFrame, max_line_texts: int = MAX_LINE_TEXTS, min_own_percent: int = MIN_OWN_PERCENT) -> DataFrame:
     """Counts and verdict for every document.
 
@@ -98,6 +103,11 @@ def judge_documents(docs: DataFrame, max_line_texts: int = MAX_LINE_TEXTS, min_o
     the corpus. ``n_boilerplate_words`` counts the words of removed lines.
     Repeated rows get the same verdict.
     """
+    return _judged(docs, max_line_texts, min_own_percent).drop("_row", "_boilerplate")
+
+
+def _judged(docs: DataFrame, max_line_texts: int, min_own_percent: int) -> DataFrame:
+    """The verdicts with the name of each row and the hashes of its boilerplate lines (null: none)."""
     counted = document_counts(docs, "source")
     lines = F.transform("_lines", lambda line: F.struct(_line_hash(line).alias("line"), F.size(_words(line)).alias("size")))
     facts = stored(
@@ -114,17 +124,23 @@ def judge_documents(docs: DataFrame, max_line_texts: int = MAX_LINE_TEXTS, min_o
         carried.join(boilerplate, "line")
         .filter(~F.col("doc_id").eqNullSafe(F.col("first_id")))
         .groupBy("_row")
-        .agg(F.sum("size").alias("n_boilerplate_words"))
+        .agg(F.sum("size").alias("n_boilerplate_words"), F.collect_set("line").alias("_boilerplate"))
     )
     judged = facts.join(removed, "_row", "left").withColumn("n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0).cast("bigint")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     own = F.col("n_words") - F.col("n_boilerplate_words")
     depleted = 100 * own < min_own_percent * F.col("n_words")
-    return judged.select(*COUNTS, failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), "n_boilerplate_words", "_row")
+    return judged.select(*COUNTS, failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), "n_boilerplate_words", "_row", "_boilerplate")
+
 
+def keep_good_documents(docs: DataFrame, max_line_texts: int = MAX_LINE_TEXTS, min_own_percent: int = MIN_OWN_PERCENT) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns.
 
-def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns."""
-    good = judge_documents(docs).filter("kept").select("_row").distinct()
-    row = F.xxhash64("doc_id", "source", F.coalesce("text", F.lit("")))
-    return docs.withColumn("_row", row).join(good, "_row", "left_semi").drop("_row")
+    Boilerplate lines are taken out of their texts; ``n_chars``, if there is
+    such a column, is then the new length. Other texts stay as they are.
+    """
+    good = _judged(docs, max_line_texts, min_own_percent).filter("kept").select("_row", "_boilerplate").dropDuplicates(["_row"])
+    rows = docs.select(_row_name().alias("_row"), "source", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc")).join(good, "_row")
+    own = F.filter(F.split("_doc.text", "\n"), lambda line: ~F.array_contains("_boilerplate", _line_hash(line)))
+    text = F.when(F.col("_boilerplate").isNull(), F.col("_doc.text")).otherwise(F.array_join(own, "\n"))
+    return with_new_text(rows, "_doc", text, docs)

@@ -71,7 +71,7 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and keep-or-reject verdict of the rule-based quality filter."""
-    return quality_rules.judge_documents(_documents(spark, tables_dir)).drop("_row")
+    return quality_rules.judge_documents(_documents(spark, tables_dir))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,6 +43,10 @@ def test_documents_of_boilerplate_are_rejected_but_the_first(spark):
     sources = {r["doc_id"]: r["source"] for r in docs.collect()}
     kept_by_source = Counter(sources[i] for i, kept in verdicts.items() if kept)
     assert verdicts[42] and kept_by_source == {"a": 1, "b": 2, "c": 1, None: 1}
+    cleaned = {r["doc_id"]: r for r in quality_rules.keep_good_documents(docs, max_line_texts=3).collect()}
+    assert set(cleaned) == {i for i, kept in verdicts.items() if kept}
+    assert cleaned[42]["text"] == own and cleaned[42]["n_chars"] == len(own) and cleaned[42]["row"] == "y"
+    assert cleaned[0]["text"] == line
     kept = quality_rules.keep_good_documents(documents(spark))
     assert kept.columns == documents(spark).columns and 0 < kept.count() < documents(spark).count()
 
@@ -91,7 +95,8 @@ def test_mix_takes_the_targets(spark, monkeypatch):
     assert all(abs(taken[s] - targets[s]) <= 1 for s in order)
     assert sorted(map(tuple, found)) == sorted(map(tuple, mixing.mix_report(docs).collect()))
     mixed = mixing.mix_documents(docs)
-    assert mixed.columns == docs.columns
+    assert mixed.schema.simpleString() == docs.schema.simpleString()
+    assert {(r["size"], r["row"], r["start"]) for r in mixed.collect()} == {("x", "y", "z")}
     words = defaultdict(int)
     for r in mixed.collect():
         words[r["doc_id"]] += len(WORD.findall(r["text"]))
