@@ -98,13 +98,16 @@ def draw_shards(slots: Sequence[int], shards: int, seed: int) -> np.ndarray:
 
 
 def _sized(docs: DataFrame) -> DataFrame:
+    """Size of each document. Rows that agree in id, source and text share ``row`` and are told apart by ``copy``."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select(
+    sized = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.col("source").cast("string").alias("source"),
         F.xxhash64("doc_id", "source", text).alias("row"),
         F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint").alias("size"),
     )
+    copies = sized.groupBy("doc_id", "source", "row", "size").agg(F.count(F.lit(1)).alias("copies"))
+    return copies.select("doc_id", "source", "row", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")).alias("copy"), "size")
 
 
 def _placed(sized: DataFrame) -> DataFrame:
@@ -114,24 +117,25 @@ def _placed(sized: DataFrame) -> DataFrame:
     orders a whole source in one task.
     """
     buckets = 1 + sized.count() // _BUCKET_DOCS
-    docs = sized.dropDuplicates(["row"]).withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(buckets)))
-    inside = Window.partitionBy("source", "bucket").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    docs = sized.withColumn("bucket", F.pmod(F.xxhash64("row", "copy"), F.lit(buckets)))
+    inside = Window.partitionBy("source", "bucket").orderBy("row", "copy").rowsBetween(Window.unboundedPreceding, -1)
     docs = docs.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     sums = docs.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select(F.col("source").alias("of"), F.col("bucket").alias("at"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
     both = docs.join(sums, docs["source"].eqNullSafe(sums["of"]) & (docs["bucket"] == sums["at"]))
-    return both.select("row", "source", "size", (F.col("before") + F.col("inside")).alias("start"))
+    return both.select("row", "copy", "source", "size", (F.col("before") + F.col("inside")).alias("start"))
 
 
 def draw_words(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """Draw the mix. Returns the sized documents and the pieces of them that were drawn.
 
     Documents: ``doc_id``, ``source``, ``row`` (a hash that names the row),
-    ``size``, ``source_size`` and ``target``. Pieces: ``row``, ``shard``,
-    ``turn`` (0 for the first time that words are taken) and the word range
-    ``first`` to ``last``, end exclusive. Sources are ordered by code point,
-    null last. Rows that repeat a document's id, source and text count once.
+    ``copy`` (its number among equal rows), ``size``, ``source_size`` and
+    ``target``. Pieces: ``row``, ``copy``, ``shard``, ``turn`` (0 for the
+    first time that words are taken) and the word range ``first`` to ``last``,
+    end exclusive. Sources are ordered by code point, null last. Repeated rows
+    are documents of their own.
     """
     spark = docs.sparkSession
     sized = stored(_sized(docs), "document_sizes")
@@ -168,10 +172,11 @@ def draw_words(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SH
     numbered = placed.filter("size > 0").join(sources.select("number", "name"), placed["source"].eqNullSafe(F.col("name")))
     covers = F.sequence(F.expr(f"start div {block_words}"), F.expr(f"(start + size - 1) div {block_words}"))
     pieces = (
-        numbered.select("number", "row", "start", "size", F.explode(covers).alias("block"))
+        numbered.select("number", "row", "copy", "start", "size", F.explode(covers).alias("block"))
         .join(slots, ["number", "block"])
         .select(
             "row",
+            "copy",
             "shard",
             "turn",
             F.expr(f"greatest(block * {block_words} - start, 0)").alias("first"),
@@ -186,8 +191,8 @@ def draw_words(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SH
 def mix_report(docs: DataFrame) -> DataFrame:
     """Per document: ``size``, its source's ``source_size`` and ``target``, and ``taken``, the words drawn, repeats counted."""
     facts, pieces = draw_words(docs)
-    taken = pieces.groupBy("row").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
-    return facts.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("bigint")).alias("taken"))
+    taken = pieces.groupBy("row", "copy").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
+    return facts.join(taken, ["row", "copy"], "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("bigint")).alias("taken"))
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
@@ -199,7 +204,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     such a column, its new length.
     """
     _, pieces = draw_words(docs)
-    ranges = pieces.groupBy("row", "turn").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_ranges"), F.sum(F.col("last") - F.col("first")).alias("_taken"))
+    ranges = pieces.groupBy("row", "copy", "turn").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_ranges"), F.sum(F.col("last") - F.col("first")).alias("_taken"))
     text = F.coalesce("text", F.lit(""))
     packed = docs.select(F.xxhash64("doc_id", "source", text).alias("row"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc"))
     rows = packed.dropDuplicates(["row"]).join(ranges, "row")

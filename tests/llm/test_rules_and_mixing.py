@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from nodal.llm import mixing, quality_rules, token_counts, token_files
-from tests.llm.samples import documents, odd_rows
+from tests.llm.samples import documents, odd_rows, texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -103,6 +103,17 @@ def test_mix_takes_the_targets(spark, monkeypatch):
     assert words == {r["doc_id"]: r["taken"] for r in found if r["taken"]}
 
 
+def test_repeated_rows_take_their_source_to_its_target(spark):
+    rows = documents(spark, texts(n=24)).filter("doc_id % 2 = 0")
+    docs = rows.unionByName(rows).unionByName(documents(spark, texts(n=24)))
+    found = mixing.mix_report(docs).collect()
+    assert len(found) == docs.count()
+    assert sum(r["taken"] for r in found) == pytest.approx(1.5 * sum(r["size"] for r in found), abs=4)
+    assert all(r["taken"] <= 2 * r["size"] for r in found)
+    words = sum(len(WORD.findall(r["text"])) for r in mixing.mix_documents(docs).collect())
+    assert words == sum(r["taken"] for r in found)
+
+
 def test_mix_accepts_odd_rows(spark):
     assert mixing.mix_report(odd_rows(spark)).count() == 8
     assert mixing.mix_report(odd_rows(spark).limit(0)).count() == 0
