@@ -11,16 +11,25 @@ from nodal.schemas import LANDED_COLUMNS, VENDOR_COLUMNS
 
 
 def duplicate_landings(landed: DataFrame) -> DataFrame:
-    """Report files landed in more than one load."""
+    """Report files landed in more than one load.
+
+    Loads are counted from one row per file and load; records only in the
+    files that have several loads.
+    """
     num = load_number("load_id")
-    files = landed.groupBy("source_file").agg(
-        F.count_distinct("load_id").alias("loads"),
-        F.count(F.lit(1)).alias("landed_rows"),
-        F.count_distinct("source_row_number").alias("distinct_records"),
+    loads = landed.groupBy("source_file", "load_id").agg(F.count(F.lit(1)).alias("n"))
+    files = loads.groupBy("source_file").agg(
+        F.count("load_id").alias("loads"),
+        F.sum("n").alias("landed_rows"),
         F.min_by("load_id", num).alias("first_load_id"),
         F.max_by("load_id", num).alias("last_load_id"),
+    ).where(F.col("loads") > 1)
+    records = landed.select(F.col("source_file").alias("_file"), "source_row_number")
+    records = records.join(files.select("source_file"), F.col("_file").eqNullSafe(F.col("source_file")), "left_semi").distinct()
+    records = records.groupBy("_file").agg(F.count("source_row_number").alias("distinct_records"))
+    return files.join(records, F.col("source_file").eqNullSafe(F.col("_file"))).select(
+        "source_file", "loads", "landed_rows", "distinct_records", "first_load_id", "last_load_id"
     )
-    return files.where(F.col("loads") > 1)
 
 
 def _version() -> F.Column:
@@ -31,15 +40,16 @@ def _version() -> F.Column:
 def landing_revisions(landed: DataFrame) -> DataFrame:
     """Records whose values changed between loads, with first and latest price.
 
-    Rows are first reduced to one row per (record, version), keeping that
-    version's first and latest landing, then to one row per record; a record
-    landed many times costs one row per version in the second shuffle.
+    Rows are brought together by record once; they are then reduced to one row
+    per (record, version), keeping that version's first and latest landing,
+    and to one row per record, without another shuffle.
     """
     num = load_number("load_id")
     first_key = F.struct(num.alias("n"), F.col("row_id").alias("r"))
     latest_key = F.struct(F.negative(num).alias("n"), F.col("row_id").alias("r"))
     landing = F.struct("load_id", "locational_marginal_price")
-    versions = landed.groupBy("source_file", "source_row_number", _version().alias("v")).agg(
+    by_record = landed.select("source_file", "source_row_number", "load_id", "row_id", *VENDOR_COLUMNS).repartition("source_file", "source_row_number")
+    versions = by_record.groupBy("source_file", "source_row_number", _version().alias("v")).agg(
         F.min(first_key).alias("fk"),
         F.min_by(landing, first_key).alias("first"),
         F.min(latest_key).alias("lk"),
