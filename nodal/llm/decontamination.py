@@ -1,10 +1,11 @@
 """Finding benchmark passages in documents, small edits included.
 
-Each benchmark item is cut into segments of about 80 characters. A segment
-that stands in a text with at most ``k`` edits shares at least
-``length - q + 1 - k * q`` of its ``q``-character sequences with it, all on
-nearly the same diagonal (place in the text minus place in the segment).
-Regions that reach this bound are verified by alignment within their band.
+A passage of ``length`` characters that stands in a text with at most ``k``
+edits shares at least ``length - q + 1 - k * q`` of its ``q``-character
+sequences with it, all on nearly the same diagonal (place in the text minus
+place in the item). Where a text reaches this bound, each exact match is
+extended in both directions by alignment, so a passage may start and end
+anywhere in an item. An item is present when the passage is long enough.
 """
 
 from __future__ import annotations
@@ -17,10 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GRAM = 12
-SEGMENT_CHARS = 80
 EDIT_SHARE = 1 / 16
-#: An item counts as present when this share of its characters stands in matched segments.
-ITEM_SHARE = 0.5
+#: So long a passage shows that an item is present, however long the item is.
+PASSAGE_CHARS = 60
+#: Of shorter items half is enough, but no less than this or the whole item.
+SHORT_PASSAGE_CHARS = 30
+#: Characters that an exact match is extended by in each direction, and the edits on the way.
+REACH = 120
+MOST_EDITS = 7
 #: Benchmark characters that are searched in one pass over the documents.
 BLOCK_CHARS = 2_000_000
 _CHUNK_CHARS = 1_000_000
@@ -37,6 +42,11 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
+def _edits(length: np.ndarray) -> np.ndarray:
+    """Edits that a passage may have: few enough that it still shares a sequence of twelve characters."""
+    return np.clip(np.minimum((length * EDIT_SHARE).astype(np.int64), (length - GRAM) // GRAM), 0, None)
+
+
 def _gram_hashes(codes: np.ndarray) -> np.ndarray:
     """A 32-bit hash of every sequence of twelve characters."""
     if len(codes) < GRAM:
@@ -49,30 +59,28 @@ def _gram_hashes(codes: np.ndarray) -> np.ndarray:
 
 
 class BenchmarkIndex:
-    """The segments of a block of benchmark items and where their character sequences stand."""
+    """The letters of a block of benchmark items and where their character sequences stand."""
 
     def __init__(self, items: Sequence[tuple[int, str]]) -> None:
-        self.ids, self.chars, segments, self.item = [], [], [], []
+        self.ids, letters = [], []
         for item_id, text in items:
             codes = _codes(plain(text or ""))
-            if len(codes) < GRAM:
-                continue
-            bounds = np.linspace(0, len(codes), max(1, round(len(codes) / SEGMENT_CHARS)) + 1).astype(int)
-            segments += [codes[a:b] for a, b in zip(bounds, bounds[1:])]
-            self.item += [len(self.ids)] * (len(bounds) - 1)
-            self.ids.append(item_id)
-            self.chars.append(len(codes))
-        self.length = np.array([len(s) for s in segments], np.int64)
-        self.edits = np.minimum((self.length * EDIT_SHARE).astype(np.int64), (self.length - GRAM) // GRAM)
-        self.needed = self.length - GRAM + 1 - self.edits * GRAM
-        self.letters = np.zeros((len(segments), int(self.length.max(initial=0))), np.uint32)
-        for row, segment in zip(self.letters, segments):
-            row[: len(segment)] = segment
-        grams = [_gram_hashes(s) for s in segments]
+            if len(codes) >= GRAM:
+                self.ids.append(item_id)
+                letters.append(codes)
+        length = np.array([len(x) for x in letters], np.int64)
+        self.end = np.cumsum(length)
+        self.start = self.end - length
+        self.letters = np.concatenate(letters) if letters else np.empty(0, np.uint32)
+        self.least = np.minimum(length, np.clip(length // 2, SHORT_PASSAGE_CHARS, PASSAGE_CHARS))
+        lengths = np.arange(REACH + 1)
+        shared = lengths - GRAM + 1 - GRAM * _edits(lengths)
+        self.needed = np.array([shared[a : max(a, min(b, REACH)) + 1].min() for a, b in zip(self.least, length)], np.int64)
+        grams = [_gram_hashes(x) for x in letters]
         hashes = np.concatenate(grams) if grams else np.empty(0, np.uint32)
         order = np.argsort(hashes, kind="stable")
-        self.segment = np.repeat(np.arange(len(segments)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else order
+        self.item = np.repeat(np.arange(len(letters)), [len(g) for g in grams])[order]
+        self.place = np.concatenate([a + np.arange(len(g)) for a, g in zip(self.start, grams)])[order] if grams else order
         self.grams, self.begin = np.unique(hashes[order], return_index=True)
         self.count = np.diff(self.begin, append=len(hashes))
         self.seen = np.zeros(1 << _TABLE_BITS, bool)
@@ -85,7 +93,7 @@ class BenchmarkIndex:
         entry[entry == len(self.grams)] = 0
         same = self.grams[entry] == hashes[at]
         at, entry = at[same], entry[same]
-        least, span = int(self.needed.min()), int((self.length + self.edits).max())
+        least, span = int(self.needed.min()), REACH + MOST_EDITS
         if len(at) < least:
             return at[:0], entry[:0]
         dense = np.flatnonzero(at[least - 1 :] - at[: len(at) - least + 1] <= span)
@@ -95,23 +103,50 @@ class BenchmarkIndex:
         keep = np.cumsum(marks[:-1]) > 0
         return at[keep], entry[keep]
 
-    def _distance(self, codes: np.ndarray, segments: np.ndarray, low: np.ndarray, width: int) -> np.ndarray:
-        """Fewest edits that turn each segment into text, on the ``width`` diagonals from ``low`` on."""
-        steps = np.arange(width)
-        cost = np.zeros((len(segments), width), np.int64)
-        best = np.full(len(segments), 1 << 30)
-        for i in range(self.letters.shape[1]):
-            place = low[:, None] + i + steps
-            text = np.where((place >= 0) & (place < len(codes)), codes[np.clip(place, 0, len(codes) - 1)], 0)
-            change = cost + (text != self.letters[segments, i][:, None])
+    def _runs(self, at: np.ndarray, entry: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Text place, item place, item and length of the longest exact matches, where enough of them lie on near diagonals."""
+        times = self.count[entry]
+        source = np.repeat(self.begin[entry] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        item, place, at = self.item[source], self.place[source], np.repeat(at, times)
+        diagonal = at - place + len(self.letters)
+        band = diagonal // (2 * MOST_EDITS + 1)
+        keys = np.concatenate([item << 40 | band, item << 40 | np.maximum(band - 1, 0)])
+        regions, region, shared = np.unique(keys, return_inverse=True, return_counts=True)
+        enough = (shared >= self.needed[regions >> 40])[region]
+        keep = np.flatnonzero(enough[: len(at)] | enough[len(at) :])
+        keep = keep[np.lexsort((at[keep], diagonal[keep], item[keep]))]
+        item, place, at, diagonal = item[keep], place[keep], at[keep], diagonal[keep]
+        new = np.ones(len(at), bool)
+        new[1:] = (np.diff(at) != 1) | (np.diff(diagonal) != 0) | (np.diff(item) != 0)
+        first = np.flatnonzero(new)
+        return at[first], place[first], item[first], np.diff(first, append=len(at)) + GRAM - 1
+
+    def _reach(self, codes: np.ndarray, at: np.ndarray, text_room: np.ndarray, place: np.ndarray, item_room: np.ndarray, way: int) -> np.ndarray:
+        """Item letters from ``place`` on that align with the text from ``at`` on, for each number of edits.
+
+        ``way`` is 1 to read onwards and -1 to read backwards; the rooms are
+        the letters left in that direction.
+        """
+        steps = np.arange(-MOST_EDITS, MOST_EDITS + 1)
+        reach = np.zeros((len(at), MOST_EDITS + 1), np.int64)
+        cost = np.tile(np.where(steps >= 0, steps, MOST_EDITS + 1), (len(at), 1))
+        rows = np.arange(len(at))
+        for i in range(REACH):
+            open_ = (cost.min(axis=1) <= MOST_EDITS) & (item_room[rows] > i)
+            rows, cost = rows[open_], cost[open_]
+            if not len(rows):
+                break
+            ahead = i + steps
+            inside = (ahead >= 0) & (ahead < text_room[rows][:, None])
+            text = codes[np.clip(at[rows][:, None] + way * ahead, 0, len(codes) - 1)]
+            change = cost + ~(inside & (text == self.letters[place[rows] + way * i][:, None]))
             change[:, :-1] = np.minimum(change[:, :-1], cost[:, 1:] + 1)
             cost = np.minimum.accumulate(change - steps, axis=1) + steps
-            done = self.length[segments] == i + 1
-            best[done] = cost[done].min(axis=1)
-        return best
+            reach[rows] += cost.min(axis=1)[:, None] <= np.arange(MOST_EDITS + 1)
+        return reach
 
     def search(self, texts: Sequence[str]) -> list[list[int]]:
-        """Ids of the items that stand in each of some texts."""
+        """Ids of the items of which a long enough passage stands in each of some texts."""
         found: list[list[int]] = [[] for _ in texts]
         if not self.ids:
             return found
@@ -119,27 +154,17 @@ class BenchmarkIndex:
         at, entry = self._hits(_gram_hashes(codes))
         if not len(at):
             return found
-        times = self.count[entry]
-        source = np.repeat(self.begin[entry] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        segment, diagonal = self.segment[source], np.repeat(at, times) - self.place[source]
-        step = 2 * int(self.edits.max()) + 1
-        offset = int(self.letters.shape[1])
-        bands = (diagonal + offset) // step
-        keys = np.concatenate([segment << 40 | bands, segment << 40 | np.maximum(bands - 1, 0)])
-        regions, shared = np.unique(keys, return_counts=True)
-        regions = regions[shared >= self.needed[regions >> 40]]
-        segment, low = regions >> 40, (regions & (1 << 40) - 1) * step - offset
-        match = self._distance(codes, segment, low, 2 * step) <= self.edits[segment]
-        starts = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
-        middle = np.clip(low[match] + self.length[segment[match]] // 2 + step, 0, len(codes) - 1)
-        document = np.searchsorted(starts, middle, "right") - 1
-        present = sorted(set(zip(document.tolist(), segment[match].tolist())))
-        matched: dict[tuple[int, int], int] = {}
-        for d, s in present:
-            matched[d, self.item[s]] = matched.get((d, self.item[s]), 0) + int(self.length[s])
-        for (d, item), chars in matched.items():
-            if chars >= ITEM_SHARE * self.chars[item]:
-                found[d].append(self.ids[item])
+        at, place, item, run = self._runs(at, entry)
+        ends = np.cumsum([len(t) + 1 for t in texts]) - 1
+        document = np.searchsorted(ends, at)
+        starts = ends - [len(t) for t in texts]
+        before = self._reach(codes, at - 1, at - starts[document], place - 1, place - self.start[item], -1)
+        after = self._reach(codes, at + run, ends[document] - at - run, place + run, self.end[item] - place - run, 1)
+        length = before[:, :, None] + run[:, None, None] + after[:, None, :]
+        edits = np.add.outer(np.arange(MOST_EDITS + 1), np.arange(MOST_EDITS + 1))
+        match = ((length >= self.least[item][:, None, None]) & (edits <= _edits(length))).any(axis=(1, 2))
+        for d, i in sorted(set(zip(document[match].tolist(), item[match].tolist()))):
+            found[d].append(self.ids[i])
         return found
 
 
@@ -168,7 +193,9 @@ def _indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id`` and ``item_ids``, the benchmark items that stand in each document, for every row.
 
-    Case and the kind of white space do not matter. Items of fewer than twelve
+    An item stands in a document when a passage of at least sixty characters of
+    it does, or half of a shorter item. Case and the kind of white space do not
+    matter. Items of fewer than twelve
     characters are not searched, since ordinary text holds them by chance.
     """
 

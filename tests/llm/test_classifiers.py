@@ -111,3 +111,14 @@ def test_benchmark_items_are_found_with_small_edits(spark):
     clean = decontamination.drop_contaminated(documents(spark, texts), benchmark)
     assert sorted(r["doc_id"] for r in clean.collect()) == [21, 35, 42, 49, 56]
     assert decontamination.find_benchmark_items(odd_rows(spark), benchmark.limit(0)).count() == 8
+
+
+def test_passages_may_start_and_end_anywhere_in_an_item():
+    rng = random.Random(4)
+    prose = lambda n: " ".join("".join(rng.choice("aeioulnrst") for _ in range(rng.randint(3, 7))) for _ in range(n))
+    short, long = prose(14), prose(300)
+    index = decontamination.BenchmarkIndex([(1, short), (2, long)])
+    inside = lambda passage: f"{prose(30)} {passage} {prose(30)}"
+    part = long[700:790]
+    texts = [inside(short[5:-5]), inside(part), inside(part[:40] + "#" + part[41:]), inside(long[700:740]), long[900:935], long[935:970]]
+    assert index.search(texts) == [[1], [2], [2], [], [], []]
