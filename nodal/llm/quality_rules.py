@@ -17,8 +17,9 @@ WORD_BREAKS = " \t\n\x0b\f\r"
 PHRASE_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-#: A line is boilerplate when more texts of one host than this carry it.
-MAX_LINE_TEXTS = 1000
+#: A line is boilerplate when more than this share of the documents of its host carry it, and more than a few.
+MAX_LINE_PERCENT = 5
+MAX_LINE_TEXTS = 5
 #: A document is depleted when less than this share of its words is outside boilerplate lines.
 MIN_OWN_PERCENT = 10
 COUNTS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -90,38 +91,44 @@ def _row_name() -> Column:
     return F.xxhash64("doc_id", "source", F.coalesce("text", F.lit("")))
 
 
-def judge_documents(docs: DataFrame, max_line_texts: int = MAX_LINE_TEXTS, min_own_percent: int = MIN_OWN_PERCENT) -> DataFrame:
+def judge_documents(docs: DataFrame, max_line_texts: int = MAX_LINE_TEXTS, min_own_percent: int = MIN_OWN_PERCENT, max_line_percent: int = MAX_LINE_PERCENT) -> DataFrame:
     """Counts and verdict for every document.
 
     ``base_failed``: fewer than ten words, or more than a fifth of the words
     in repeated phrases. ``kept`` is false for those, and for documents
     depleted by boilerplate: fewer than ``min_own_percent`` of their words
     stand outside boilerplate lines. A line is boilerplate when more than
-    ``max_line_texts`` different texts of its host (``source``; null is a host
-    of its own) carry it; exact copies of a text count once. The document with
-    the smallest id that carries a line keeps it, so no line disappears from
-    the corpus. ``n_boilerplate_words`` counts the words of removed lines.
-    Repeated rows get the same verdict.
+    ``max_line_percent`` of the documents of its host (``source``; null is a
+    host of its own) carry it, and more than ``max_line_texts`` of them. Exact
+    copies under other ids count as documents; repeated rows count once and get
+    the same verdict. The document with the smallest id that carries a line
+    keeps it, so no line disappears from the corpus. ``n_boilerplate_words``
+    counts the words of removed lines.
     """
-    return _judged(docs, max_line_texts, min_own_percent).drop("_row", "_boilerplate")
+    return _judged(docs, max_line_texts, min_own_percent, max_line_percent).drop("_row", "_boilerplate")
 
 
-def _judged(docs: DataFrame, max_line_texts: int, min_own_percent: int) -> DataFrame:
+def _judged(docs: DataFrame, max_line_texts: int, min_own_percent: int, max_line_percent: int) -> DataFrame:
     """The verdicts with the name of each row and the hashes of its boilerplate lines (null: none)."""
     counted = document_counts(docs, "source")
     lines = F.transform("_lines", lambda line: F.struct(_line_hash(line).alias("line"), F.size(_words(line)).alias("size")))
     facts = stored(
-        counted.select(*COUNTS, lines.alias("_lines"), F.xxhash64("_text").alias("_copy"), F.xxhash64("doc_id", "source", "_text").alias("_row")),
+        counted.select(*COUNTS, lines.alias("_lines"), F.xxhash64("source").alias("_host"), F.xxhash64("doc_id", "source", "_text").alias("_row")),
         "document_counts",
     )
-    carried = facts.dropDuplicates(["_row"]).select("doc_id", "_row", "_copy", F.inline("_lines"))
+    carried = facts.dropDuplicates(["_row"]).select("doc_id", "_row", "_host", F.inline("_lines"))
+    hosts = facts.select("_host", "_row").distinct().groupBy("_host").agg(F.count("*").alias("host_texts"))
     boilerplate = (
         carried.groupBy("line")
-        .agg(F.count_distinct("_copy").alias("texts"), F.min("doc_id").alias("first_id"))
+        .agg(F.count_distinct("_row").alias("texts"), F.min("doc_id").alias("first_id"), F.min("_host").alias("_host"))
         .filter(F.col("texts") > max_line_texts)
+        .join(hosts, "_host")
+        .filter(100 * F.col("texts") > max_line_percent * F.col("host_texts"))
+        .select("line", "first_id")
     )
     removed = (
-        carried.join(boilerplate, "line")
+        carried.drop("_host")
+        .join(boilerplate, "line")
         .filter(~F.col("doc_id").eqNullSafe(F.col("first_id")))
         .groupBy("_row")
         .agg(F.sum("size").alias("n_boilerplate_words"), F.collect_set("line").alias("_boilerplate"))
@@ -133,13 +140,13 @@ def _judged(docs: DataFrame, max_line_texts: int, min_own_percent: int) -> DataF
     return judged.select(*COUNTS, failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), "n_boilerplate_words", "_row", "_boilerplate")
 
 
-def keep_good_documents(docs: DataFrame, max_line_texts: int = MAX_LINE_TEXTS, min_own_percent: int = MIN_OWN_PERCENT) -> DataFrame:
+def keep_good_documents(docs: DataFrame, max_line_texts: int = MAX_LINE_TEXTS, min_own_percent: int = MIN_OWN_PERCENT, max_line_percent: int = MAX_LINE_PERCENT) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns.
 
     Boilerplate lines are taken out of their texts; ``n_chars``, if there is
     such a column, is then the new length. Other texts stay as they are.
     """
-    good = _judged(docs, max_line_texts, min_own_percent).filter("kept").select("_row", "_boilerplate").dropDuplicates(["_row"])
+    good = _judged(docs, max_line_texts, min_own_percent, max_line_percent).filter("kept").select("_row", "_boilerplate").dropDuplicates(["_row"])
     rows = docs.select(_row_name().alias("_row"), "source", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc")).join(good, "_row")
     own = F.filter(F.split("_doc.text", "\n"), lambda line: ~F.array_contains("_boilerplate", _line_hash(line)))
     text = F.when(F.col("_boilerplate").isNull(), F.col("_doc.text")).otherwise(F.array_join(own, "\n"))

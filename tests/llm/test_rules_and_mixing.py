@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nodal.llm import mixing, quality_rules, token_counts, token_files
 from tests.llm.samples import documents, odd_rows, texts
@@ -51,6 +52,17 @@ def test_documents_of_boilerplate_are_rejected_but_the_first(spark):
     assert kept.columns == documents(spark).columns and 0 < kept.count() < documents(spark).count()
 
 
+def test_boilerplate_depends_on_the_share_of_documents(spark):
+    line = "all rights of this page are reserved by its many owners"
+    own = lambda i: " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k)}" for k in range(12))
+    footers = lambda n, of: documents(spark, [f"{own(i)}\n{line}" if i < n else own(i) for i in range(of)]).withColumn("source", F.lit("a"))
+    removed = lambda docs: quality_rules.judge_documents(docs).filter("n_boilerplate_words > 0").count()
+    assert removed(footers(12, 120)) == 11
+    assert removed(footers(6, 240)) == 0
+    copies = documents(spark, [line] * 8 + [own(i) for i in range(20)]).withColumn("source", F.lit("a"))
+    assert [r["doc_id"] for r in quality_rules.judge_documents(copies).filter("not kept").orderBy("doc_id").collect()] == [7 * i for i in range(1, 8)]
+
+
 def test_rules_accept_odd_rows(spark):
     assert quality_rules.judge_documents(odd_rows(spark)).count() == 8
     assert quality_rules.judge_documents(odd_rows(spark).limit(0)).count() == 0
