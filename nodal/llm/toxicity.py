@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,9 @@ _EDGE = ".,;:!?\"'()[]{}<>|*#$%&-_~"
 _OPENING = _EDGE.replace("$", "").replace("|", "")
 _SYMBOLS = 64
 _SWAP, _DROP = -1.0, -0.5
+#: Log odds from which a gap between words is possible, and the letters of a word written with gaps that are looked at.
+_GAP = -5.0
+_SPACED_LETTERS = 40
 _MOST_WORDS = 500_000
 _TRIPLE = re.compile(r"(.)\1\1")
 _DISGUISED = re.compile(r"[^\W\d_][^\w\s]*[\d@$!|+€£.\-_*~']|[\d@$!|+€£][^\w\s]*[^\W\d_]|([^\W\d_])\1\1")
@@ -103,16 +106,39 @@ def restore(word: str, model: np.ndarray) -> str:
     return max((end(last, score), text) for last, (score, text) in best.items())[1]
 
 
-def spaced_words(words: list[str]) -> list[str]:
+def _starts(run: str, model: np.ndarray) -> list[int]:
+    """Places in a run of single characters where a word may start.
+
+    The language model weighs a gap between words against none, from the two
+    letters on each side; a digit or sign counts as the letters it may stand
+    for. The likeliest gaps alone would miss words that are rare in the
+    corpus, so a place stays open unless a gap is unlikely there.
+    """
+    letters = [[0], *([int(SYMBOL[min(ord(x), (1 << 16) - 1)]) for x in LEET.get(c, c)] for c in run.lower()), [0]]
+
+    def gain(a: int, b: int, c: int, d: int) -> float:
+        return model[a, b, 0] + model[b, 0, c] + model[0, c, d] - model[a, b, c] - model[b, c, d]
+
+    return [0, *(i for i in range(1, len(run)) if max(gain(*x) for x in product(*letters[i - 1 : i + 3])) > _GAP)]
+
+
+def spaced_words(words: list[str], model: np.ndarray) -> list[str]:
     """Words written with gaps: three or more single characters in a row, joined.
 
-    The first character may be a word of its own, such as an article, so the
-    word is also given without it.
+    Such a run may hold several words, so every stretch between two places
+    where the language model allows a gap is given.
     """
     if sum(map((1).__eq__, map(len, words))) < 3:
         return []
-    runs = ("".join(run) for single, run in groupby(words, key=lambda w: len(w) == 1) if single)
-    return [word for run in runs if len(run) > 2 for word in (run, run[1:])]
+    found: set[str] = set()
+    for run in {"".join(run) for single, run in groupby(words, key=lambda w: len(w) == 1) if single}:
+        if len(run) > 2:
+            starts = _starts(run, model)
+            ends = [*starts[1:], len(run)]
+            for k, start in enumerate(starts):
+                found.add(run[start : start + _SPACED_LETTERS])
+                found.update(run[start:end] for end in ends[k : k + _SPACED_LETTERS] if 1 < end - start <= _SPACED_LETTERS)
+    return sorted(found)
 
 
 def plain_forms(word: str, model: np.ndarray) -> list[str]:
@@ -147,7 +173,7 @@ class ToxicWords(dict):
         """Probability that a text is toxic, from its three strongest marks."""
         words = text.split()
         found = set(map(self.__getitem__, words))
-        found.update(map(self.__getitem__, spaced_words(words)))
+        found.update(map(self.__getitem__, spaced_words(words, self.model)))
         found.discard("")
         odds = self.prior + sum(sorted((self.weights[m] for m in found), reverse=True)[:3])
         return float(1 / (1 + np.exp(-odds)))
@@ -187,9 +213,10 @@ def choose_marks(names: list[str], documents: list[list[int]], clean: np.ndarray
 
 def _document_marks(text: str, known: dict[str, list[str]], model: np.ndarray) -> set[str]:
     words = text.split()
-    for word in {*words, *spaced_words(words)} - known.keys():
+    words = {*words, *spaced_words(words, model)}
+    for word in words - known.keys():
         known[word] = marks(word, model)
-    found = {m for word in {*words, *spaced_words(words)} for m in known[word]}
+    found = {m for word in words for m in known[word]}
     if len(known) > _MOST_WORDS:
         known.clear()
     return found

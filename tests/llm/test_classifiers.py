@@ -91,6 +91,13 @@ def test_disguised_toxic_words_are_restored_and_scored(spark):
     assert scores == [True, True, True, True, False]
 
 
+def test_spaced_toxic_words_are_found_after_other_spaced_words(spark):
+    docs = documents(spark, ["you are here and see what we do all day with them"] * 3)
+    words = toxicity.ToxicWords({"blorgn": 6.0}, -2.0, toxicity.character_model(docs))
+    spaced = ["y o u b l o r g n a k", "a t b l o r g n a k", "w e s e e b l 0 r g n 4 k s", "y o u s e e a l l d a y"]
+    assert [words.score(text) >= toxicity.THRESHOLD for text in spaced] == [True, True, True, False]
+
+
 def test_classifiers_accept_odd_rows(spark):
     labels = spark.createDataFrame([(1, 1, 0), (2, None, None)], "doc_id bigint, quality int, toxic int")
     for score in (quality_classifier.score_quality, toxicity.score_toxicity):
