@@ -63,7 +63,10 @@ def well_formed(text: str) -> list[Span]:
 _AT = re.compile(r" ?(?:@|[(\[]at[)\]]) ?| at (?=[\w-]+ dot )")
 _NAME = re.compile(r"[\w.%+-]{1,64}\Z")
 _HOST = re.compile(r"[\w-]{1,63}(?:(?: ?[(\[]dot[)\]] ?| dot |\.)[\w-]{1,63})+")
-_NUMBER = re.compile(r"(?<!\w)[+(]?[0-9](?:[ ().\-/]{0,2}[0-9]){6,23}(?![0-9])")
+_NUMBERS = re.compile(r"(?<!\w)[+(]?[0-9](?:[ ().\-/]{0,2}[0-9])++")
+_GROUP = re.compile(r"[+(]?[0-9]+")
+_BEFORE = re.compile(r"(?P<digits>[0-9]{1,5})(?P<gap>[ ().\-/]{1,2})\Z")
+_AFTER = re.compile(r"(?P<gap>[ ().\-/]{1,2})(?P<digits>[0-9]{1,5})")
 _CLUES = (
     re.compile(r"call|phone|tel|mobile|fax|dial|ring|sms|whatsapp|appel|anruf|llam", re.I),
     re.compile(r"card|visa|credit|debit|carte|karte|tarjeta|pay", re.I),
@@ -81,17 +84,30 @@ def proposals(text: str) -> list[Span]:
         host = _HOST.match(text, at.end())
         if name and host:
             found.append(("email", at.start() - len(name[0]), host.end()))
-    for number in _NUMBER.finditer(text):
-        n = len(_digits(number[0]))
-        kinds = [("card", 13 <= n <= 19), ("phone", n <= 15), ("ip", number[0].count(".") == 3 and n <= 12)]
-        found += [(kind, *number.span()) for kind, fits in kinds if fits]
+    for numbers in _NUMBERS.finditer(text):
+        groups = [(m.start(), m.end(), len(_digits(m[0]))) for m in _GROUP.finditer(text, *numbers.span())]
+        for k, (start, _, _) in enumerate(groups):
+            n = 0
+            for _, end, digits in groups[k:]:
+                n += digits
+                if n > 19:
+                    break
+                kinds = [("card", n >= 13), ("phone", 7 <= n <= 15), ("ip", 7 <= n <= 12 and text.count(".", start, end) == 3)]
+                found += [(kind, start, end) for kind, fits in kinds if fits]
     return found
 
 
+def _neighbour(number: re.Match[str] | None) -> tuple[int, int]:
+    """Length of the group of digits next to a span, and whether only white space parts them."""
+    return (min(len(number["digits"]), 5), int(number["gap"].isspace())) if number else (0, 0)
+
+
 def features(text: str, span: Span) -> list[int]:
     """Format of a proposed span and clues from the text around it, as small whole numbers."""
     kind, start, end = span
-    body, before = text[start:end], text[max(0, start - 30) : start]
+    body, before = text[start:end], text[max(0, start - 300) : start]
+    # The words before a list of numbers speak for each of them.
+    words = before.rstrip(string.digits + " ().-/+")[-30:]
     groups = re.findall(r"[0-9]+", body)
     digits = "".join(groups)
     return [
@@ -100,6 +116,11 @@ def features(text: str, span: Span) -> list[int]:
         min(len(groups), 8),
         min(max(map(len, groups), default=0), 20),
         min(min(map(len, groups), default=0), 5),
+        min(len(groups[0]), 5) if groups else 0,
+        min(len(groups[-1]), 5) if groups else 0,
+        len(set(re.findall(r"(?<=[0-9])[ ().\-/]+(?=[0-9])", body))),
+        *_neighbour(_BEFORE.search(before)),
+        *_neighbour(_AFTER.match(text, end)),
         body.count("."),
         body.count("-"),
         body.count("/"),
@@ -111,16 +132,18 @@ def features(text: str, span: Span) -> list[int]:
         int("@" in body),
         int(bool(re.search(r"dot|\.[A-Za-z]{2,}\Z", body))),
         int(text[end : end + 1].isalnum()),
-        *(int(bool(clue.search(before))) for clue in _CLUES),
+        *(int(bool(clue.search(words))) for clue in _CLUES),
     ]
 
 
-def _example(rng: random.Random) -> tuple[str, Span | None]:
-    """A made-up phrase with or without personal data, and the span that holds it."""
+def _example(rng: random.Random) -> tuple[str, list[Span]]:
+    """A made-up phrase with or without personal data, and the spans that hold it; phone numbers may come in lists."""
     number = lambda n: "".join(rng.choice(string.digits) for _ in range(n))
     word = lambda: "".join(rng.choice(string.ascii_lowercase) for _ in range(rng.randint(2, 9)))
     sep = rng.choice(["-", " ", "."])
-    phone = rng.choice([f"({number(3)}) {number(3)}-{number(4)}", sep.join([number(3), number(3), number(4)]), f"0{number(2)} {number(4)} {number(4)}", f"00{number(2)} {number(9)}"])
+    style = rng.randrange(4)
+    dial = lambda: [f"({number(3)}) {number(3)}-{number(4)}", sep.join([number(3), number(3), number(4)]), f"0{number(2)} {number(4)} {number(4)}", f"00{number(2)} {number(9)}"][style]
+    phone = dial()
     card = number(15)
     card += next(d for d in string.digits if passes_luhn(card + d))
     card = rng.choice([card, "/".join(card[i : i + 4] for i in range(0, 16, 4)), ". ".join(card[i : i + 4] for i in range(0, 16, 4))])
@@ -131,13 +154,18 @@ def _example(rng: random.Random) -> tuple[str, Span | None]:
     dull = "order invoice version isbn serial part total id ref page release date population ticket"
     if rng.random() < 0.5:
         kind, body = rng.choice([("phone", phone), ("card", card), ("email", email), ("ip", octets)])
-        clue = rng.choice(clues[kind].split()) if kind != "email" or rng.random() < 0.5 else word()
+        clue = rng.choice(clues[kind].split()) if kind not in ("email", "phone") or rng.random() < 0.5 else word()
     else:
         day = f"{number(4)}-{number(2)}-{number(2)}"
-        kind, body = "", rng.choice([number(rng.randint(7, 19)), f"{day} {number(2)}", f"{number(3)}-{number(10)}", f"{number(2)}.{number(3)}.{number(3)}", phone, f"{number(1)}/{number(4)}/{number(4)}", f"{word()} @ {number(1)}.{number(2)}"])
-        clue = rng.choice([word(), rng.choice(dull.split())]) if body != phone else rng.choice(dull.split())
-    start = f"{word()} {clue}{rng.choice([' ', ': ', ' is '])}"
-    return f"{start}{body} {word()}", (kind, len(start), len(start) + len(body)) if kind else None
+        kind, body = "", rng.choice([number(rng.randint(7, 19)), f"{day} {number(2)}", f"{number(3)}-{number(10)}", f"{number(2)}.{number(3)}.{number(3)}", phone, f"{phone}-{number(2)}", f"{number(1)}/{number(4)}/{number(4)}", f"{word()} @ {number(1)}.{number(2)}"])
+        clue = rng.choice([word(), rng.choice(dull.split())]) if not body.startswith(phone) else rng.choice(dull.split())
+    text = f"{word()} {clue}{rng.choice([' ', ': ', ' is '])}"
+    spans = []
+    for part in [body, *(dial() for _ in range(rng.choice([0, 0, 1, 2]) if body == phone else 0))]:
+        text += " " * bool(spans)
+        spans.append((kind, len(text), len(text) + len(part)))
+        text += part
+    return f"{text} {word()}", spans if kind else []
 
 
 @lru_cache(maxsize=1)
@@ -155,7 +183,7 @@ def trained(examples: int = 6000, precision: float = 0.99) -> tuple[BoostedTrees
             text, truth = _example(rng)
             for span in proposals(text):
                 rows.append(features(text, span))
-                right.append(truth is not None and span[0] == truth[0] and abs(span[1] - truth[1]) < 2 and abs(span[2] - truth[2]) < 2)
+                right.append(any(span[0] == kind and abs(span[1] - start) < 2 and abs(span[2] - end) < 2 for kind, start, end in truth))
         sets.append((np.array(rows), np.array(right, float)))
     trees = BoostedTrees().fit(*sets[0])
     x, y = sets[1]

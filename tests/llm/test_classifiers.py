@@ -52,6 +52,16 @@ def test_disguised_personal_data_is_added_and_other_numbers_are_left(spark):
     assert personal_data.span_report(odd_rows(spark).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "numbers",
+    [["555-123-4567", "555-987-6543"], ["(555) 123-4567", "(555) 222-3333"], ["030 1234 5678", "030 8765 4321", "040 1111 2222"]],
+)
+@pytest.mark.parametrize("before", ["", "call ", "Ann Smith "])
+def test_each_phone_number_of_a_list_is_found(numbers, before):
+    text = before + " ".join(numbers)
+    assert [text[a:b] for kind, a, b, _ in personal_data.find_spans([text])[0] if kind == "phone"] == numbers
+
+
 def labelled(spark, good, bad, column, n=240):
     rng = random.Random(11)
     words = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 8))) for _ in range(300)]
