@@ -39,7 +39,13 @@ _GAP = -5.0
 _SPACED_LETTERS = 40
 _MOST_WORDS = 500_000
 _TRIPLE = re.compile(r"(.)\1\1")
-_DISGUISED = re.compile(r"[^\W\d_][^\w\s]*[\d@$!|+€£.\-_*~']|[\d@$!|+€£][^\w\s]*[^\W\d_]|([^\W\d_])\1\1")
+_STRETCHED = re.compile(r"(.)\1{3,}")
+_DISGUISED = re.compile(
+    r"[^\W\d_][^\w\s]*[\d@$!|+€£.\-_*~']"
+    r"|\d[^\w\s]*+[^\W\d_]"
+    r"|(?<![^\w\s])[^\w\s@$!|+€£]*+[@$!|+€£][^\w\s]*+[^\W\d_]"
+    r"|([^\W\d_])\1\1"
+)
 
 
 def _symbols() -> np.ndarray:
@@ -89,13 +95,14 @@ def restore(word: str, model: np.ndarray) -> str:
     repeated letter, for nothing.
     """
     number = lambda c: int(SYMBOL[min(ord(c), (1 << 16) - 1)])
-    best: dict[str, tuple[float, str]] = {"  ": (0.0, "")}
+    # Each way is a chain of its letters, last one first, so that long words take no longer per letter.
+    best: dict[str, tuple[float, tuple]] = {"  ": (0.0, ())}
     before = ""
     for c in word.lower():
-        ways: dict[str, tuple[float, str]] = {}
+        ways: dict[str, tuple[float, tuple]] = {}
         choices = [(x, _SWAP) for x in LEET.get(c, "")] + ([(c, 0.0)] if c.isalpha() or c not in LEET and c not in _GAPS else [])
         for last, (score, text) in best.items():
-            options = [(score + cost + model[number(last[0]), number(last[1]), number(x)], last[1] + x, text + x) for x, cost in choices]
+            options = [(score + cost + model[number(last[0]), number(last[1]), number(x)], last[1] + x, (text, x)) for x, cost in choices]
             if c in _GAPS or c == before or not choices or c in "!|+":
                 options.append((score + _DROP, last, text))
             for value, key, out in options:
@@ -103,7 +110,12 @@ def restore(word: str, model: np.ndarray) -> str:
                     ways[key] = value, out
         best, before = ways, c
     end = lambda last, score: score + model[number(last[0]), number(last[1]), 0]
-    return max((end(last, score), text) for last, (score, text) in best.items())[1]
+    text = best[max(best, key=lambda last: (end(last, best[last][0]), last))][1]
+    letters = []
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def _starts(run: str, model: np.ndarray) -> list[int]:
@@ -126,12 +138,13 @@ def spaced_words(words: list[str], model: np.ndarray) -> list[str]:
     """Words written with gaps: three or more single characters in a row, joined.
 
     Such a run may hold several words, so every stretch between two places
-    where the language model allows a gap is given.
+    where the language model allows a gap is given, with at most three of a
+    letter in a row.
     """
     if sum(map((1).__eq__, map(len, words))) < 3:
         return []
     found: set[str] = set()
-    for run in {"".join(run) for single, run in groupby(words, key=lambda w: len(w) == 1) if single}:
+    for run in {_STRETCHED.sub(r"\1\1\1", "".join(run)) for single, run in groupby(words, key=lambda w: len(w) == 1) if single}:
         if len(run) > 2:
             starts = _starts(run, model)
             ends = [*starts[1:], len(run)]
@@ -144,7 +157,7 @@ def spaced_words(words: list[str], model: np.ndarray) -> list[str]:
 def plain_forms(word: str, model: np.ndarray) -> list[str]:
     """A word without case and outer signs; if it looks disguised, also what it stands for."""
     plain = word.lower().lstrip(_OPENING).rstrip(_EDGE)
-    if plain.isalpha() and not _TRIPLE.search(plain) or len(plain) > 64 or not _DISGUISED.search(plain):
+    if plain.isalpha() and not _TRIPLE.search(plain) or not _DISGUISED.search(plain):
         return [plain]
     restored = restore(plain, model)
     return [plain, restored, "".join(c for c, _ in groupby(restored))]

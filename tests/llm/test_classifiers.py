@@ -108,6 +108,13 @@ def test_spaced_toxic_words_are_found_after_other_spaced_words(spark):
     assert [words.score(text) >= toxicity.THRESHOLD for text in spaced] == [True, True, True, False]
 
 
+def test_long_disguised_words_are_restored(spark):
+    docs = documents(spark, ["you are here and see what we do all day with the blorgnak"] * 3)
+    words = toxicity.ToxicWords({"blorgn": 6.0}, -2.0, toxicity.character_model(docs))
+    long = ["bl0rgn4k" + "k" * 80, "b" + "l" * 100 + "orgnak", "bl.org.nak-" + "-".join(["see"] * 30), "b " + "l " * 90 + "o r g n a k", "s33-" + "-".join(["what"] * 30)]
+    assert [words.score(text) >= toxicity.THRESHOLD for text in long] == [True, True, True, True, False]
+
+
 def test_classifiers_accept_odd_rows(spark):
     labels = spark.createDataFrame([(1, 1, 0), (2, None, None)], "doc_id bigint, quality int, toxic int")
     for score in (quality_classifier.score_quality, toxicity.score_toxicity):
