@@ -10,6 +10,7 @@ anywhere in an item. An item is present when the passage is long enough.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -31,6 +32,10 @@ BLOCK_CHARS = 2_000_000
 _CHUNK_CHARS = 1_000_000
 _TABLE_BITS = 22
 _P = 0x9E3779B1
+_ENDS = ".!?。！？．｡ "
+_SENTENCE = re.compile(r"[.!?。！？．｡]+")
+#: Several words, or several characters of a script that writes words without spaces.
+_PHRASE = re.compile(r"\w \W*\w|[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]{3}")
 
 
 def plain(text: str) -> str:
@@ -63,11 +68,14 @@ class BenchmarkIndex:
 
     def __init__(self, items: Sequence[tuple[int, str]]) -> None:
         self.ids, letters = [], []
+        self.short: dict[str, list[int]] = {}
         for item_id, text in items:
             codes = _codes(plain(text or ""))
             if len(codes) >= GRAM:
                 self.ids.append(item_id)
                 letters.append(codes)
+            elif _PHRASE.search(phrase := plain(text or "").strip(_ENDS)):
+                self.short.setdefault(phrase, []).append(item_id)
         length = np.array([len(x) for x in letters], np.int64)
         self.end = np.cumsum(length)
         self.start = self.end - length
@@ -145,6 +153,14 @@ class BenchmarkIndex:
             reach[rows] += cost.min(axis=1)[:, None] <= np.arange(MOST_EDITS + 1)
         return reach
 
+    def search_short(self, text: str) -> list[int]:
+        """Ids of the items under twelve characters that are a whole line or sentence of a text."""
+        if not self.short:
+            return []
+        lines = text.splitlines()
+        parts = {plain(part).strip(_ENDS) for line in lines for part in (line, *_SENTENCE.split(line)) if part}
+        return sorted({i for part in parts & self.short.keys() for i in self.short[part]})
+
     def search(self, texts: Sequence[str]) -> list[list[int]]:
         """Ids of the items of which a long enough passage stands in each of some texts."""
         found: list[list[int]] = [[] for _ in texts]
@@ -178,7 +194,8 @@ def _search_batch(index: BenchmarkIndex, texts: list[str | None]) -> list[list[i
         if size >= _CHUNK_CHARS:
             out += index.search(chunk)
             chunk, size = [], 0
-    return out + (index.search(chunk) if chunk else [])
+    out += index.search(chunk) if chunk else []
+    return [[*found, *index.search_short(text or "")] for found, text in zip(out, texts)]
 
 
 def _indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
@@ -195,8 +212,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     An item stands in a document when a passage of at least sixty characters of
     it does, or half of a shorter item. Case and the kind of white space do not
-    matter. Items of fewer than twelve
-    characters are not searched, since ordinary text holds them by chance.
+    matter. Items of fewer than twelve characters count only as a whole line or
+    sentence, and single words among them not at all, since ordinary text holds
+    them by chance.
     """
 
     def find(index: BenchmarkIndex):

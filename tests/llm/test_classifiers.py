@@ -146,3 +146,9 @@ def test_passages_may_start_and_end_anywhere_in_an_item():
     part = long[700:790]
     texts = [inside(short[5:-5]), inside(part), inside(part[:40] + "#" + part[41:]), inside(long[700:740]), long[900:935], long[935:970]]
     assert index.search(texts) == [[1], [2], [2], [], [], []]
+
+
+def test_short_items_are_found_as_whole_lines_or_sentences():
+    index = decontamination.BenchmarkIndex([(1, "日本の首都はどこ？"), (2, "What is pi?"), (3, "tiny")])
+    texts = ["質問。日本の首都はどこ？東京。", "Next:\nwhat is  PI?\n3.14", "日本の首都はどこかと聞いた", "so what is pi in this", "tiny", None]
+    assert decontamination._search_batch(index, texts) == [[1], [2], [], [], [], []]
