@@ -1,6 +1,6 @@
 """The operators applied to the tables of a folder, with production parameters.
 
-Each function takes ``(spark, tables_dir)`` and returns one row per document.
+Each function takes ``(spark, tables_dir)`` and returns one row per document or vector.
 Tokenizer files are read from the folder that ``TOKENIZER_DIR`` names.
 """
 
@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodal.llm import (
+    centroids,
     decontamination,
     mixing,
     personal_data,
     quality_classifier,
     quality_rules,
+    secret_scan,
     simhash,
     substring_dedup,
     token_counts,
@@ -88,3 +90,13 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the weighted mix of sources takes from each document."""
     return mixing.mix_report(_documents(spark, tables_dir))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: counts, a digest of the well-formed spans, and all spans."""
+    return secret_scan.secret_report(_documents(spark, tables_dir))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings in 16 clusters, with each cluster's spread."""
+    return centroids.cluster_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
