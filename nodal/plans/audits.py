@@ -121,7 +121,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from nodal.plans.replay import stream_hourly_lmp
+    from nodal.plans.replay import stored_stream
 
     stg, hourly, daily = _models(spark, tables_dir)
     layers = {
@@ -129,7 +129,7 @@ def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "staging": stg,
         "hourly": hourly,
         "daily": daily,
-        "stream": stream_hourly_lmp(spark, tables_dir),
+        "stream": stored_stream(spark, tables_dir),
     }
     return quality.layer_row_counts(layers)
 

@@ -13,7 +13,7 @@ from nodal.session import run_folder, use_utc
 from nodal.sources import messages as msg
 from nodal.sources.tables import landed_rows, price_messages, replay_runs
 from nodal.streaming import event_time as et
-from nodal.streaming.hourly_job import stream_log_folder
+from nodal.streaming.hourly_job import StreamLayout, read_results, refresh_stream, stream_log_folder
 
 
 log = logging.getLogger(__name__)
@@ -99,19 +99,25 @@ def stream_window_15min(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_log_folder(spark, f"{tables_dir.rstrip('/')}/price_messages.parquet", 15)
 
 
+def stored_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored result of the hourly stream over the log as it is now; the stream runs only when the log has changed."""
+    stored = refresh_stream(spark, f"{tables_dir.rstrip('/')}/price_messages.parquet")
+    return read_results(spark, StreamLayout(stored.folder))
+
+
 def check_stream_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_stream_sink(stream_hourly_lmp(spark, tables_dir))
+    return quality.check_stream_sink(stored_stream(spark, tables_dir))
 
 
 def window_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.window_profile(stream_hourly_lmp(spark, tables_dir))
+    return quality.window_profile(stored_stream(spark, tables_dir))
 
 
 def reconcile_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare stream and hourly table; write the comparison and its status counts."""
     hourly, _ = stored_tables(spark, tables_dir)
     path = run_folder(spark, "reconcile_hourly")
-    cmp = reconcile.reconcile_paths(stream_hourly_lmp(spark, tables_dir), hourly)
+    cmp = reconcile.reconcile_paths(stored_stream(spark, tables_dir), hourly)
     cmp.write.mode("overwrite").parquet(f"{path}/comparison")
     stored = spark.read.parquet(f"{path}/comparison")
     reconcile.status_summary(stored).write.mode("overwrite").parquet(f"{path}/summary")
@@ -120,7 +126,7 @@ def reconcile_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, daily = stored_tables(spark, tables_dir)
-    return reconcile.reconcile_daily(stream_hourly_lmp(spark, tables_dir), daily)
+    return reconcile.reconcile_daily(stored_stream(spark, tables_dir), daily)
 
 
 def publish_replay_log(

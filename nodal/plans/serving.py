@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nodal.operators import serving
-from nodal.plans.warehouse import build_tables, read_daily, read_hourly, stored_tables
+from nodal.plans.warehouse import current_tables, read_daily, read_hourly, stored_tables
 
 
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def location_options(spark: SparkSession, tables_dir: str, market_date=None) ->
 
 
 def hourly_series(spark: SparkSession, tables_dir: str, market_date=None, location_name: str | None = None) -> DataFrame:
-    hourly_path, daily_path = build_tables(spark, tables_dir)
+    hourly_path, daily_path = current_tables(spark, tables_dir)
     return serving.hourly_series(read_hourly(spark, hourly_path, with_day=True), read_daily(spark, daily_path), market_date, location_name)
 
 

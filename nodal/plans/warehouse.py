@@ -2,7 +2,8 @@
 
 Each job reads the landing table, builds its model with the operators and,
 where the model is a table, rebuilds it in full under a new folder of the
-shared root and returns it read back from storage.
+shared root and returns it read back from storage. Other jobs use stored tables
+that are kept between calls and follow the landing table.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from nodal.functions.market_time import local_date
 from nodal.operators import marts, staging
-from nodal.schemas import DAILY_COLUMNS, HOURLY_COLUMNS
+from nodal.schemas import DAILY_COLUMNS, HOURLY_COLUMNS, LANDED_COLUMNS
 from nodal.session import run_folder, use_utc
+from nodal.sinks.stored import StoredTable, home_folder, keep_current
 from nodal.sinks.tables import write_partitioned
 from nodal.sources.tables import landed_rows
 
@@ -82,18 +84,61 @@ def peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.peak_hour(hourly_table(spark, tables_dir))
 
 
-def build_tables(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    """Build the hourly and daily tables from what is landed now; returns their folders."""
+#: Part of the record of a stored table; a change to what the tables hold needs a new one.
+_DEFINITION = "hourly sums, daily summary"
+
+
+def refresh_hourly(spark: SparkSession, landing: str) -> StoredTable:
+    """Bring the stored hourly table of a landing table (its path) up to date; only new landing files are read."""
     use_utc(spark)
-    hourly_path, daily_path = run_folder(spark, "hourly_mart"), run_folder(spark, "daily_mart")
-    hourly = write_hourly_table(hourly_table(spark, tables_dir), hourly_path)
-    write_daily_table(marts.daily_summary(hourly), daily_path)
-    return hourly_path, daily_path
+    rows = lambda paths: staging.stage_prices(spark.read.parquet(*paths).select(*LANDED_COLUMNS))
+    return keep_current(
+        spark,
+        home_folder(spark, landing, "hourly"),
+        landing,
+        lambda folder: write_hourly_table(marts.hourly_by_location(rows([landing]), keep_sums=True), folder),
+        lambda folder, new: add_to_hourly(spark, folder, rows(new)),
+        _DEFINITION,
+    )
+
+
+def refresh_daily(spark: SparkSession, landing: str, hourly: str) -> StoredTable:
+    """Bring the stored daily table up to date from the stored hourly table at ``hourly``, which must be current."""
+
+    def update(folder: str, new: list[str]) -> None:
+        staged_rows = staging.stage_prices(spark.read.parquet(*new).select(*LANDED_COLUMNS))
+        merge_into_daily(spark, folder, hourly, staged_rows.select(F.date_trunc("hour", "market_timestamp_utc").alias("window_start")))
+
+    return keep_current(
+        spark,
+        home_folder(spark, landing, "daily"),
+        landing,
+        lambda folder: write_daily_table(marts.daily_summary(read_hourly(spark, hourly)), folder),
+        update,
+        _DEFINITION,
+    )
+
+
+def add_to_hourly(spark: SparkSession, path: str, new: DataFrame) -> None:
+    """Add staged rows to an hourly table, rewriting only the UTC days that they touch."""
+    parts = marts.hourly_partials(new).withColumn("day", F.to_date("window_start")).checkpoint(eager=True)
+    touched = parts.select(F.col("day").alias("touched")).distinct()
+    stored = spark.read.schema(STORED_HOURLY).parquet(path)
+    kept = stored.join(touched, F.col("day").eqNullSafe(F.col("touched")), "left_semi").select(*parts.columns)
+    merged = marts.finish_hourly(marts.merge_hourly_partials(kept.unionByName(parts)), keep_sums=True).checkpoint(eager=True)
+    write_partitioned(merged, path, F.to_date("window_start"), "location_name", only_present_days=True)
+
+
+def current_tables(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Folders of the hourly and daily tables over what is landed now; they are rebuilt only when that has changed."""
+    landing = f"{tables_dir.rstrip('/')}/landed_rows.parquet"
+    hourly = refresh_hourly(spark, landing).folder
+    return hourly, refresh_daily(spark, landing, hourly).folder
 
 
 def stored_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The hourly and daily tables over what is landed now."""
-    hourly_path, daily_path = build_tables(spark, tables_dir)
+    """The stored hourly and daily tables over what is landed now."""
+    hourly_path, daily_path = current_tables(spark, tables_dir)
     return read_hourly(spark, hourly_path), read_daily(spark, daily_path)
 
 

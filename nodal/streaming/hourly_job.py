@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from nodal.schemas import PRICE_MESSAGES, STREAM_RESULT
 from nodal.session import path_exists, run_folder, use_utc
+from nodal.sinks.stored import StoredTable, home_folder, keep_current
 from nodal.sources.messages import decode_messages
 from nodal.streaming import event_time as et
 
@@ -196,7 +197,12 @@ def new_stream_layout(spark: SparkSession, name: str) -> StreamLayout:
     A stream restarted on an existing layout resumes where it stopped; a new
     layout replays the log from its start into an empty table.
     """
-    layout = StreamLayout(run_folder(spark, name))
+    return empty_stream_layout(spark, run_folder(spark, name))
+
+
+def empty_stream_layout(spark: SparkSession, root: str) -> StreamLayout:
+    """The layout at a new folder ``root``, with an empty typed result table."""
+    layout = StreamLayout(root)
     spark.createDataFrame([], STREAM_RESULT).write.mode("overwrite").parquet(layout.batch(layout.results, -1))
     return layout
 
@@ -212,6 +218,29 @@ def stream_log_folder(spark: SparkSession, log_path: str, window_minutes: int =
     return read_results(spark, layout)
 
 
+def refresh_stream(spark: SparkSession, log_path: str, window_minutes: int = et.WINDOW_MINUTES) -> StoredTable:
+    """Bring the stored stream result over a log folder or file up to date.
+
+    When log files were added, the stream resumes from its checkpoint, unless
+    they hold messages from before the last one it counted: then it starts over.
+    """
+    use_utc(spark)
+
+    def build(folder: str) -> None:
+        stream_log_folder(spark, log_path, window_minutes, empty_stream_layout(spark, folder).root)
+
+    def resume(folder: str, new: list[str]) -> bool:
+        counted = spark.read.parquet(f"{StreamLayout(folder).state}/batch_id=*/clock").agg(F.max("last")).first()[0]
+        place = F.struct(F.unix_micros("published_at"), "msg_partition", "msg_offset")
+        first = spark.read.schema(PRICE_MESSAGES).parquet(*new).agg(F.min(place)).first()[0]
+        if counted and first and tuple(first) < tuple(counted):
+            return False
+        stream_log_folder(spark, log_path, window_minutes, folder)
+        return True
+
+    return keep_current(spark, home_folder(spark, log_path, f"stream_{window_minutes}min"), log_path, build, resume, "event-time windows")
+
+
 def builtin_watermark_windows(
     messages: DataFrame, window_minutes: int = et.WINDOW_MINUTES, delay_seconds: int = et.WATERMARK_DELAY_SECONDS
 ) -> DataFrame:

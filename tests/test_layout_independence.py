@@ -20,7 +20,7 @@ def rows(df):
 @pytest.fixture()
 def tables(data_dir, tmp_path):
     folder = tmp_path / "tables"
-    shutil.copytree(f"{data_dir}/sf0.001", folder)
+    shutil.copytree(f"{data_dir}/sf0.001", folder, copy_function=shutil.copyfile)
     folder.chmod(0o755)
     return str(folder)
 
@@ -53,8 +53,7 @@ def test_jobs_see_rows_added_in_the_same_session(spark, data_dir, tables):
     before = [serving.market_dates(spark, tables).count(), replay.window_profile(spark, tables).agg(F.sum(F.lit(1))).first()[0]]
     counts = {r[0]: r[1] for r in audits.layer_row_counts(spark, tables).collect()}
     for name in ("landed_rows", "price_messages"):
-        shutil.copy(f"{data_dir}/sf0.01/{name}.parquet", f"{tables}/new.parquet")
-        (spark.read.parquet(f"{tables}/new.parquet")).write.parquet(f"{tables}/more_{name}")
+        (spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet")).write.parquet(f"{tables}/more_{name}")
         shutil.move(f"{tables}/{name}.parquet", f"{tables}/more_{name}/part-first.parquet")
         shutil.move(f"{tables}/more_{name}", f"{tables}/{name}.parquet")
     spark.catalog.clearCache()
