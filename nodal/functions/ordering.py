@@ -80,6 +80,21 @@ def number_rows(
     return out.drop("_rid", "_part", "_local", "_spart", "_n", "_first", "_before", *gkeys)
 
 
+def running_max_in_groups(df: DataFrame, group: str, order: Sequence[Column], value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = greatest ``value`` over all rows of the same ``group`` strictly earlier in ``order``.
+
+    A large group is spread over several ranges: within a range the rows are
+    scanned, and one maximum per group and range stands for the earlier ones.
+    """
+    ranged = sorted_ranges(df, [F.col(group).asc_nulls_first(), *order], partitions, "_range")
+    earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy(F.col(group).alias("_group"), F.col("_range").alias("_part")).agg(F.max(value).alias("_most"))
+    parts = parts.withColumn("_earlier", F.max("_most").over(earlier)).drop("_most")
+    joined = ranged.join(parts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_part")))
+    within = Window.partitionBy("_range", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return joined.withColumn(name, F.greatest(F.max(value).over(within), F.col("_earlier"))).drop("_range", "_part", "_group", "_earlier")
+
+
 def running_max_before(
     df: DataFrame,
     order: Sequence[Column],

@@ -8,6 +8,8 @@ share of the rows is reduced before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,13 @@ def _round_price(c):
     return F.round(c, 9).cast(PRICE)
 
 
-def hourly_partials(staged: DataFrame) -> DataFrame:
-    """Mergeable hourly aggregates: exact price sum, price count, maximum and rows."""
+def hourly_partials(staged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mergeable hourly aggregates: exact price sum, price count, maximum and rows.
+
+    ``by`` names further columns that keep groups apart, here and below.
+    """
     return staged.groupBy(
-        "location_name", F.date_trunc("hour", "market_timestamp_utc").alias("window_start")
+        *by, "location_name", F.date_trunc("hour", "market_timestamp_utc").alias("window_start")
     ).agg(
         F.sum("lmp_total").alias("price_sum"),
         F.count("lmp_total").alias("price_count"),
@@ -36,9 +41,9 @@ def hourly_partials(staged: DataFrame) -> DataFrame:
     )
 
 
-def merge_hourly_partials(parts: DataFrame) -> DataFrame:
+def merge_hourly_partials(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine partial hourly aggregates of the same location and hour."""
-    return parts.groupBy("location_name", "window_start").agg(
+    return parts.groupBy(*by, "location_name", "window_start").agg(
         F.sum("price_sum").cast(PRICE).alias("price_sum"),
         F.sum("price_count").alias("price_count"),
         F.max("max_lmp_total").alias("max_lmp_total"),
@@ -46,9 +51,10 @@ def merge_hourly_partials(parts: DataFrame) -> DataFrame:
     )
 
 
-def finish_hourly(parts: DataFrame, keep_sums: bool = False) -> DataFrame:
+def finish_hourly(parts: DataFrame, keep_sums: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Hourly rows from partials: average rounded half away from zero to 9 decimals."""
     return parts.select(
+        *by,
         "location_name",
         "window_start",
         (F.col("window_start") + _one_hour()).alias("window_end"),
@@ -81,7 +87,7 @@ def with_market_date(hourly: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     return hourly.withColumn("market_date", local_date("window_start", zone))
 
 
-def daily_rollup(hourly: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
+def daily_rollup(hourly: DataFrame, zone: str = MARKET_ZONE, by: Sequence[str] = ()) -> DataFrame:
     """Per New York date and location: weighted average, peak, hours and rows.
 
     The weight of an hour is its row count, so an hour without any price
@@ -89,7 +95,7 @@ def daily_rollup(hourly: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     """
     return (
         with_market_date(hourly, zone)
-        .groupBy("market_date", "location_name")
+        .groupBy(*by, "market_date", "location_name")
         .agg(
             _weighted_day_average().alias("avg_lmp_total_day"),
             F.max("max_lmp_total").alias("peak_hourly_lmp_total"),

@@ -14,7 +14,8 @@ from nodal.functions.market_time import MARKET_ZONE, local_date
 TOLERANCE = 1e-6
 
 
-def _close(a: str, b: str, tol: float) -> F.Column:
+def close(a: str, b: str, tol: float) -> F.Column:
+    """Whether two columns are both null or differ by at most the tolerance."""
     return (F.col(a).isNull() & F.col(b).isNull()) | F.coalesce(F.abs(F.col(a) - F.col(b)) <= tol, F.lit(False))
 
 
@@ -42,8 +43,8 @@ def reconcile_paths(stream: DataFrame, hourly: DataFrame, tolerance: float = TOL
         .when(F.col("_s").isNull(), "batch_only")
         .when(
             (F.col("stream_row_count") == F.col("batch_row_count"))
-            & _close("stream_avg_lmp_total", "batch_avg_lmp_total", tolerance)
-            & _close("stream_max_lmp_total", "batch_max_lmp_total", tolerance),
+            & close("stream_avg_lmp_total", "batch_avg_lmp_total", tolerance)
+            & close("stream_max_lmp_total", "batch_max_lmp_total", tolerance),
             "match",
         )
         .otherwise("mismatch")
@@ -86,7 +87,7 @@ def reconcile_daily(stream: DataFrame, daily: DataFrame, tolerance: float = TOLE
         .when(F.col("_s").isNull(), "batch_only")
         .when(
             (F.col("stream_source_rows") == F.col("batch_source_rows"))
-            & _close("stream_avg_lmp_total_day", "batch_avg_lmp_total_day", tolerance),
+            & close("stream_avg_lmp_total_day", "batch_avg_lmp_total_day", tolerance),
             "match",
         )
         .otherwise("mismatch")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,12 @@ _PRICE_SOURCES = [
 ]
 
 
-def stage_prices(landed: DataFrame, market_type: str = MARKET_TYPE) -> DataFrame:
+def stage_prices(landed: DataFrame, market_type: str = MARKET_TYPE, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per landed row; repeated rows stay.
 
     Dates, hours and row numbers that do not parse become null, as do prices
     that are empty, ``n/a``, carry a currency sign or a thousands separator.
+    Columns named in ``keep`` are passed on.
     """
     d = parse_market_date("market_date")
     h = parse_hour("hour_ending")
@@ -40,6 +43,7 @@ def stage_prices(landed: DataFrame, market_type: str = MARKET_TYPE) -> DataFrame
         F.col("source_row_number").try_cast("bigint").alias("source_row_number"),
         "load_id",
         "row_id",
+        *keep,
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from nodal.session import run_folder, use_utc
 from nodal.sources import messages as msg
 from nodal.sources.tables import landed_rows, price_messages, replay_runs
 from nodal.streaming import event_time as et
+from nodal.streaming import repair
 from nodal.streaming.hourly_job import StreamLayout, read_results, refresh_stream, stream_log_folder
 
 
@@ -62,6 +64,23 @@ def verify_delivery_or_fail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+def undelivered_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report events that a replay run failed to deliver; exactly those are published again, as new files of the log."""
+    use_utc(spark)
+    root, log_messages = run_folder(spark, "republished"), price_messages(spark, tables_dir)
+    event_log.undelivered_events(replay_runs(spark, tables_dir), landed_rows(spark, tables_dir), log_messages).write.parquet(f"{root}/events")
+    missing = spark.read.parquet(f"{root}/events")
+    event_log.messages_to_append(missing, log_messages, datetime.now(timezone.utc)).write.parquet(f"{root}/price_messages")
+    return missing.select("replay_id", "row_id", "source_file", "market_timestamp_utc", "location_id", "location_name", "lmp_total")
+
+
+def repair_stream_result(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair a copy of the stored stream result and return its rows, each with what the repair did to it."""
+    root = run_folder(spark, "repaired_stream")
+    repair.store_result(stored_stream(spark, tables_dir), f"{root}/results")
+    return repair.repair_result(spark, f"{root}/results", price_messages(spark, tables_dir), f"{root}/changes")
+
+
 def replay_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return event_log.replay_order(landed_rows(spark, tables_dir))
@@ -129,6 +148,34 @@ def reconcile_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.reconcile_daily(stored_stream(spark, tables_dir), daily)
 
 
+def publish_events(events: DataFrame, folder: str, sentinel: bool = True, offset_seconds: int = event_log.DEFAULT_SENTINEL_OFFSET_SECONDS) -> DataFrame:
+    """Write each report's normalized events and its sentinel to the log at ``folder`` and return the log read back.
+
+    Raises ``DeliveryError`` when the log does not hold what was published.
+    """
+    spark = events.sparkSession
+    messages = event_log.replay_messages(events, sentinel, offset_seconds, file_order="record_number").checkpoint(eager=True)
+    # Range-partitioned on (file, seq): each file's messages are written in
+    # sequence, and a very large file is split over several tasks.
+    (
+        messages.repartitionByRange("source_file", "seq")
+        .sortWithinPartitions("source_file", "seq")
+        .withColumn("msg_offset", F.col("seq") - 1)
+        .write.mode("overwrite")
+        .partitionBy("source_file")
+        .parquet(folder)
+    )
+    log = spark.read.parquet(folder)
+    sent = messages.groupBy("source_file").agg(F.count(F.lit(1)).alias("sent"))
+    got = log.groupBy("source_file").agg(F.count(F.lit(1)).alias("got"), F.count_distinct("seq").alias("seqs"))
+    missing = sent.join(got, "source_file", "full_outer").where(
+        F.col("got").isNull() | F.col("sent").isNull() | (F.col("got") != F.col("sent")) | (F.col("seqs") != F.col("sent"))
+    )
+    if missing.count():
+        raise DeliveryError("the event log does not hold every published message")
+    return log.select("source_file", "seq", "is_sentinel", "market_timestamp_utc", "location_id", "location_name", "payload")
+
+
 def publish_replay_log(
     spark: SparkSession,
     tables_dir: str,
@@ -153,23 +200,4 @@ def publish_replay_log(
         no_time = events.groupBy("source_file").agg(F.count("market_timestamp_utc").alias("n")).where("n = 0").count()
         if no_time:
             raise ValueError(f"{no_time} report files have no event time, so no flush sentinel can be built")
-    messages = event_log.replay_messages(events, sentinel, offset_seconds, file_order="record_number").checkpoint(eager=True)
-    # Range-partitioned on (file, seq): each file's messages are written in
-    # sequence, and a very large file is split over several tasks.
-    (
-        messages.repartitionByRange("source_file", "seq")
-        .sortWithinPartitions("source_file", "seq")
-        .withColumn("msg_offset", F.col("seq") - 1)
-        .write.mode("overwrite")
-        .partitionBy("source_file")
-        .parquet(folder)
-    )
-    log = spark.read.parquet(folder)
-    sent = messages.groupBy("source_file").agg(F.count(F.lit(1)).alias("sent"))
-    got = log.groupBy("source_file").agg(F.count(F.lit(1)).alias("got"), F.count_distinct("seq").alias("seqs"))
-    missing = sent.join(got, "source_file", "full_outer").where(
-        F.col("got").isNull() | F.col("sent").isNull() | (F.col("got") != F.col("sent")) | (F.col("seqs") != F.col("sent"))
-    )
-    if missing.count():
-        raise DeliveryError("the event log does not hold every published message")
-    return log.select("source_file", "seq", "is_sentinel", "market_timestamp_utc", "location_id", "location_name", "payload")
+    return publish_events(events, folder, sentinel, offset_seconds)

@@ -16,7 +16,7 @@ from nodal.operators import marts, staging
 from nodal.schemas import DAILY_COLUMNS, HOURLY_COLUMNS, LANDED_COLUMNS
 from nodal.session import run_folder, use_utc
 from nodal.sinks.stored import StoredTable, home_folder, keep_current
-from nodal.sinks.tables import write_partitioned
+from nodal.sinks.tables import replace_days, write_partitioned
 from nodal.sources.tables import landed_rows
 
 
@@ -88,13 +88,16 @@ def peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 _DEFINITION = "hourly sums, daily summary"
 
 
-def refresh_hourly(spark: SparkSession, landing: str) -> StoredTable:
-    """Bring the stored hourly table of a landing table (its path) up to date; only new landing files are read."""
+def refresh_hourly(spark: SparkSession, landing: str, home: str | None = None) -> StoredTable:
+    """Bring the stored hourly table of a landing table (its path) up to date; only new landing files are read.
+
+    ``home`` is where the table is kept, by default a place known by ``landing``.
+    """
     use_utc(spark)
     rows = lambda paths: staging.stage_prices(spark.read.parquet(*paths).select(*LANDED_COLUMNS))
     return keep_current(
         spark,
-        home_folder(spark, landing, "hourly"),
+        home or home_folder(spark, landing, "hourly"),
         landing,
         lambda folder: write_hourly_table(marts.hourly_by_location(rows([landing]), keep_sums=True), folder),
         lambda folder, new: add_to_hourly(spark, folder, rows(new)),
@@ -102,7 +105,7 @@ def refresh_hourly(spark: SparkSession, landing: str) -> StoredTable:
     )
 
 
-def refresh_daily(spark: SparkSession, landing: str, hourly: str) -> StoredTable:
+def refresh_daily(spark: SparkSession, landing: str, hourly: str, home: str | None = None) -> StoredTable:
     """Bring the stored daily table up to date from the stored hourly table at ``hourly``, which must be current."""
 
     def update(folder: str, new: list[str]) -> None:
@@ -111,7 +114,7 @@ def refresh_daily(spark: SparkSession, landing: str, hourly: str) -> StoredTable
 
     return keep_current(
         spark,
-        home_folder(spark, landing, "daily"),
+        home or home_folder(spark, landing, "daily"),
         landing,
         lambda folder: write_daily_table(marts.daily_summary(read_hourly(spark, hourly)), folder),
         update,
@@ -218,27 +221,28 @@ def merge_into_hourly(spark: SparkSession, table_path: str, new_rows: DataFrame)
     """Merge newly landed rows into an hourly table made by ``start_incremental_hourly``.
 
     Next to the table, partial sums are kept per location, hour and load.
-    A merge replaces the partials of the loads it carries, then rebuilds
-    the hours of the UTC days those loads touch from all partials of those
-    days. Merging the same loads again, or rerunning after a failure,
+    A merge replaces the partials of the loads it carries, then rebuilds the
+    UTC days that those loads touch now or touched before from all partials of
+    those days. Merging the same loads again, or rerunning after a failure,
     gives the same table. Only the touched day folders are rewritten.
-    Returns the rebuilt hourly rows.
+    Returns the start of every hour that may have changed.
     """
     import datetime as dt
 
     contrib_path = _contributions_path(table_path)
     new_parts = _load_partials(new_rows).checkpoint(eager=True)
-    touched = new_parts.select("day").distinct()
     loads = new_parts.select("load_id").distinct()
     stored = spark.read.schema(STORED_CONTRIBUTIONS).parquet(contrib_path)
+    hours = new_parts.select("window_start").unionByName(stored.join(loads, "load_id", "left_semi").select("window_start")).distinct().checkpoint(eager=True)
+    touched = hours.select(F.to_date("window_start").alias("day")).distinct()
     kept = stored.join(touched, stored["day"].eqNullSafe(touched["day"]), "left_semi").join(loads, "load_id", "left_anti")
     # Materialize before rewriting the folders it was read from.
     days = kept.unionByName(new_parts).checkpoint(eager=True)
-    write_partitioned(days, contrib_path, "day", "location_name", only_present_days=True)
-    merged = marts.finish_hourly(marts.merge_hourly_partials(days.drop("load_id", "day")), keep_sums=True).checkpoint(eager=True)
-    write_partitioned(merged, table_path, F.to_date("window_start"), "location_name", "overwrite", only_present_days=True)
+    replace_days(days, contrib_path, "day", "location_name", touched)
+    merged = marts.finish_hourly(marts.merge_hourly_partials(days.drop("load_id", "day")), keep_sums=True)
+    replace_days(merged.withColumn("day", F.to_date("window_start")).checkpoint(eager=True), table_path, "day", "location_name", touched)
     loads.withColumn("merged_at", F.lit(dt.datetime.now(dt.timezone.utc))).write.mode("append").parquet(f"{table_path}_merged_loads")
-    return merged
+    return hours
 
 
 def hourly_mart_merge(spark: SparkSession, tables_dir: str, load_bound=None) -> DataFrame:
@@ -258,12 +262,12 @@ def hourly_mart_merge(spark: SparkSession, tables_dir: str, load_bound=None) ->
 
 
 def merge_into_daily(spark: SparkSession, daily_path: str, hourly_path: str, touched_hourly: DataFrame) -> None:
-    """Rebuild the market-date folders of the daily table touched by merged hourly rows."""
+    """Rebuild the market-date folders of the daily table that the hours in ``touched_hourly`` fall into."""
     dates = touched_hourly.where(F.col("window_start").isNotNull()).select(local_date("window_start").alias("market_date")).distinct()
     utc_days = dates.select(F.explode(F.array(F.col("market_date"), F.date_add("market_date", 1))).alias("day")).distinct()
     hourly = spark.read.schema(STORED_HOURLY).parquet(hourly_path).join(utc_days, "day", "left_semi").select(*HOURLY_COLUMNS)
     rebuilt = marts.daily_summary(hourly).join(dates, "market_date", "left_semi").checkpoint(eager=True)
-    write_partitioned(rebuilt, daily_path, "market_date", "location_name", "overwrite", only_present_days=True)
+    replace_days(rebuilt, daily_path, "market_date", "location_name", dates)
 
 
 def daily_mart_merge(spark: SparkSession, tables_dir: str, load_bound=None) -> DataFrame:

@@ -34,6 +34,17 @@ def write_partitioned(
     )
 
 
+def replace_days(rows: DataFrame, path: str, day_column: str, sort_column: str, days: DataFrame) -> None:
+    """Replace the folders of ``days`` (one column) with ``rows``, which hold no other days.
+
+    A day that has no rows left keeps its folder, with an empty file in it.
+    """
+    write_partitioned(rows, path, day_column, sort_column, only_present_days=True)
+    for (day,) in days.distinct().exceptAll(rows.select(day_column).distinct()).collect():
+        folder = f"{path}/{day_column}={'__HIVE_DEFAULT_PARTITION__' if day is None else day}"
+        rows.drop(day_column).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 

@@ -7,6 +7,8 @@ payload that is not a JSON object decodes to nulls.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +29,13 @@ def event_time(text) -> F.Column:
     return F.try_to_timestamp(F.substring(c, 1, 19), F.lit(EVENT_TIME_PATTERN))
 
 
-def decode_messages(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
+def decode_messages(messages: DataFrame, keep_payload: bool = False, keep: Sequence[str] = (), keys: Sequence[str] = ()) -> DataFrame:
     """One decoded row per message, with validity, event time and numeric price.
 
     The payload is parsed once, as the first of two objects in an array. The
     second is a marker: it comes out second exactly when the payload is one
-    strict JSON object with nothing after it.
+    strict JSON object with nothing after it. ``keep`` names further columns
+    of ``messages`` to pass on, ``keys`` further payload keys to read as text.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     both = F.from_json(F.concat(F.lit("["), "payload", F.lit(f',{{"{_MARKER}":"1"}}]')), "array<map<string,string>>", strict)
@@ -41,13 +44,14 @@ def decode_messages(messages: DataFrame, keep_payload: bool = False) -> DataFram
         "msg_offset",
         "published_at",
         *(["payload"] if keep_payload else []),
+        *keep,
         both.alias("_both"),
     )
     whole = (F.size("_both") == 2) & (F.get("_both", F.lit(1)).getItem(_MARKER) == "1")
     out = out.withColumn("_p", F.when(whole, F.get("_both", F.lit(0)))).drop("_both")
     fields = ["market_timestamp_utc", "location_name", "lmp_total", "replay_control", "ingest_run_id"]
     out = out.select(
-        "*", F.col("_p").isNotNull().alias("valid"), *[F.col("_p").getItem(f).alias(f) for f in fields]
+        "*", F.col("_p").isNotNull().alias("valid"), *[F.col("_p").getItem(f).alias(f) for f in [*fields, *keys]]
     ).drop("_p")
     return out.select(
         "*",

@@ -11,10 +11,12 @@ holds the log in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nodal.functions.ordering import running_max_before
+from nodal.functions.ordering import running_max_before, running_max_in_groups
 from nodal.sources.messages import LOG_ORDER, data_messages, usable
 
 WATERMARK_DELAY_SECONDS = 5
@@ -52,9 +54,9 @@ def final_watermark(decoded: DataFrame, delay_seconds: int = WATERMARK_DELAY_SEC
     return usable(decoded).select(F.max("event_time") - F.make_interval(secs=F.lit(delay_seconds))).scalar()
 
 
-def partial_windows(counted: DataFrame) -> DataFrame:
-    """Mergeable window aggregates of counted data messages."""
-    return counted.groupBy("location_name", "window_start", "window_end").agg(
+def partial_windows(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mergeable window aggregates of counted data messages; ``by`` names further columns that keep groups apart."""
+    return counted.groupBy(*by, "location_name", "window_start", "window_end").agg(
         F.sum("lmp_value").alias("price_sum"),
         F.count("lmp_value").alias("price_count"),
         F.max("lmp_value").alias("price_max"),
@@ -71,9 +73,10 @@ def merge_partials(parts: DataFrame) -> DataFrame:
     )
 
 
-def finish_windows(parts: DataFrame) -> DataFrame:
+def finish_windows(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Result rows from merged partials."""
     return parts.select(
+        *by,
         "location_name",
         "window_start",
         "window_end",
@@ -101,6 +104,27 @@ def stream_result(
     return finish_windows(partial_windows(closed))
 
 
+def stream_result_per_log(
+    decoded: DataFrame, log: str, delay_seconds: int = WATERMARK_DELAY_SECONDS, window_minutes: int = WINDOW_MINUTES
+) -> DataFrame:
+    """What the stream would emit for each of many separate logs, read in ``msg_offset`` order.
+
+    The column ``log`` names the log of a message. Each log has its own
+    watermark, so they neither delay nor close each other's windows.
+    """
+    check_window(window_minutes)
+    delay, micros = delay_seconds * 1_000_000, F.unix_micros("event_time")
+    msgs = usable(decoded).select(log, "msg_offset", "location_name", "lmp_value", "is_control", "event_time", micros.alias("_et"))
+    scanned = running_max_in_groups(msgs, log, [F.col("msg_offset").asc()], "_et", "_before")
+    w = F.window("event_time", f"{window_minutes} minutes")
+    placed = scanned.select("*", w.start.alias("window_start"), w.end.alias("window_end")).withColumn("_end", F.unix_micros("window_end"))
+    in_time = ~F.col("is_control") & F.coalesce(F.col("_end") > F.col("_before") - delay, F.lit(True))
+    final = msgs.groupBy(F.col(log).alias("_log")).agg((F.max("_et") - delay).alias("_final"))
+    windows = partial_windows(placed.where(in_time), [log])
+    closed = windows.join(final, F.col(log).eqNullSafe(F.col("_log"))).where(F.unix_micros("window_end") <= F.col("_final"))
+    return finish_windows(closed, [log])
+
+
 def late_messages(decoded: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Data messages dropped as late, with the watermark in force before them."""
     marked = with_watermark(decoded, delay_seconds, window_minutes)

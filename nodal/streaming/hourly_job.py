@@ -218,7 +218,7 @@ def stream_log_folder(spark: SparkSession, log_path: str, window_minutes: int =
     return read_results(spark, layout)
 
 
-def refresh_stream(spark: SparkSession, log_path: str, window_minutes: int = et.WINDOW_MINUTES) -> StoredTable:
+def refresh_stream(spark: SparkSession, log_path: str, window_minutes: int = et.WINDOW_MINUTES, home: str | None = None) -> StoredTable:
     """Bring the stored stream result over a log folder or file up to date.
 
     When log files were added, the stream resumes from its checkpoint, unless
@@ -238,7 +238,8 @@ def refresh_stream(spark: SparkSession, log_path: str, window_minutes: int = et.
         stream_log_folder(spark, log_path, window_minutes, folder)
         return True
 
-    return keep_current(spark, home_folder(spark, log_path, f"stream_{window_minutes}min"), log_path, build, resume, "event-time windows")
+    home = home or home_folder(spark, log_path, f"stream_{window_minutes}min")
+    return keep_current(spark, home, log_path, build, resume, "event-time windows")
 
 
 def builtin_watermark_windows(

@@ -3,11 +3,12 @@
 import duckdb
 import pytest
 
-from nodal.operators import event_log, landing, marts, quality, reconcile, reports, serving, staging
+from nodal.operators import event_log, landing, marts, prices, quality, reconcile, reports, serving, staging
 from nodal.plans import audits, replay, warehouse
+from nodal.plans import prices as price_jobs
 from nodal.plans import reports as report_jobs
 from nodal.plans import serving as serving_jobs
-from nodal.streaming import event_time
+from nodal.streaming import event_time, repair
 from tests.conftest import rows_of
 
 CASES = {
@@ -62,6 +63,12 @@ CASES = {
     "read_report_lenient": (report_jobs.read_report_lenient, reports.READ_REPORT_LENIENT_SQL),
     "hourly_price_spread": (serving_jobs.hourly_price_spread, serving.HOURLY_PRICE_SPREAD_SQL),
     "price_spikes": (serving_jobs.price_spikes, serving.PRICE_SPIKES_SQL),
+    "repair_stream_result": (replay.repair_stream_result, repair.REPAIRED_STREAM_SQL),
+    "undelivered_events": (replay.undelivered_events, event_log.UNDELIVERED_EVENTS_SQL),
+    "price_by_hour_of_day": (price_jobs.price_by_hour_of_day, prices.PRICE_BY_HOUR_OF_DAY_SQL),
+    "hub_basis": (price_jobs.hub_basis, prices.HUB_BASIS_SQL),
+    "monthly_price_components": (price_jobs.monthly_price_components, prices.MONTHLY_PRICE_COMPONENTS_SQL),
+    "correction_impact": (price_jobs.correction_impact, prices.CORRECTION_IMPACT_SQL),
     "component_mismatches": (audits.component_mismatches, quality.COMPONENT_MISMATCHES_SQL),
 }
 
