@@ -26,17 +26,21 @@ SAMPLE_ROWS = 10_000
 FOLDS, HELD_OUT_FOLD = 3, 1
 #: Texts scoring at least this are predicted to be toxic.
 THRESHOLD = 0.7
-PREFIXES = (4, 5, 6)
+#: Lengths of the word beginnings that are learned; longer words count as beginnings of 32 letters and as a whole.
+PREFIXES = range(3, 33)
 #: Letters that digits and signs stand for.
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l"}
+#: So many marks of a toxic document are learned from it.
+EXPLANATIONS = 8
+#: A text of so many words is taken to hold a mark by chance as often as the weights say, a longer one more often.
+USUAL_WORDS = 50
 _GAPS = ".-_*~'"
 _EDGE = ".,;:!?\"'()[]{}<>|*#$%&-_~"
 _OPENING = _EDGE.replace("$", "").replace("|", "")
 _SYMBOLS = 64
 _SWAP, _DROP = -1.0, -0.5
-#: Log odds from which a gap between words is possible, and the letters of a word written with gaps that are looked at.
+#: Log odds from which a gap between words is possible.
 _GAP = -5.0
-_SPACED_LETTERS = 40
 _MOST_WORDS = 500_000
 _TRIPLE = re.compile(r"(.)\1\1")
 _STRETCHED = re.compile(r"(.)\1{3,}")
@@ -137,20 +141,16 @@ def _starts(run: str, model: np.ndarray) -> list[int]:
 def spaced_words(words: list[str], model: np.ndarray) -> list[str]:
     """Words written with gaps: three or more single characters in a row, joined.
 
-    Such a run may hold several words, so every stretch between two places
-    where the language model allows a gap is given, with at most three of a
-    letter in a row.
+    Such a run may hold several words, so what follows each place where the
+    language model allows a gap is given, as far as word beginnings are looked
+    up and with at most three of a letter in a row.
     """
     if sum(map((1).__eq__, map(len, words))) < 3:
         return []
     found: set[str] = set()
     for run in {_STRETCHED.sub(r"\1\1\1", "".join(run)) for single, run in groupby(words, key=lambda w: len(w) == 1) if single}:
         if len(run) > 2:
-            starts = _starts(run, model)
-            ends = [*starts[1:], len(run)]
-            for k, start in enumerate(starts):
-                found.add(run[start : start + _SPACED_LETTERS])
-                found.update(run[start:end] for end in ends[k : k + _SPACED_LETTERS] if 1 < end - start <= _SPACED_LETTERS)
+            found.update(run[start : start + PREFIXES[-1]] for start in _starts(run, model))
     return sorted(found)
 
 
@@ -183,12 +183,13 @@ class ToxicWords(dict):
         return mark
 
     def score(self, text: str) -> float:
-        """Probability that a text is toxic, from its three strongest marks."""
+        """Probability that a text is toxic, from its three strongest marks and its length."""
         words = text.split()
         found = set(map(self.__getitem__, words))
         found.update(map(self.__getitem__, spaced_words(words, self.model)))
         found.discard("")
         odds = self.prior + sum(sorted((self.weights[m] for m in found), reverse=True)[:3])
+        odds -= np.log(len(words) / USUAL_WORDS) if found else 0.0
         return float(1 / (1 + np.exp(-odds)))
 
 
@@ -203,13 +204,13 @@ def _surprise(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
 def choose_marks(names: list[str], documents: list[list[int]], clean: np.ndarray, share: float, least: float) -> list[int]:
     """The marks that explain toxic documents, strongest first.
 
-    A mark counts only the documents that two stronger marks have not already
-    explained, so the other words of a much-copied toxic text prove nothing.
+    A mark counts only the documents that ``EXPLANATIONS`` stronger marks have
+    not already explained, so the other words of a much-copied toxic text prove nothing.
     Of a word and its beginnings only the strongest is taken.
     """
     mark = np.array([m for found in documents for m in found], np.int64)
     document = np.repeat(np.arange(len(documents)), [len(found) for found in documents])
-    open_, chosen = np.full(len(documents), 2), []
+    open_, chosen = np.full(len(documents), EXPLANATIONS), []
     used = np.zeros(len(clean), bool)
     while len(mark):
         gain = _surprise(np.bincount(mark[open_[document] > 0], minlength=len(clean)), clean, share)
