@@ -6,6 +6,9 @@ sequences with it, all on nearly the same diagonal (place in the text minus
 place in the item). Where a text reaches this bound, each exact match is
 extended in both directions by alignment, so a passage may start and end
 anywhere in an item. An item is present when the passage is long enough.
+
+Sequences that many items share, such as those of a common instruction, say
+nothing about any one item: they are neither searched nor measured.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ EDIT_SHARE = 1 / 16
 PASSAGE_CHARS = 60
 #: Of shorter items half is enough, but no less than this or the whole item.
 SHORT_PASSAGE_CHARS = 30
+#: Characters of sequences that stand in more different items than this do not count.
+COMMON_ITEMS = 10
 #: Characters that an exact match is extended by in each direction, and the edits on the way.
 REACH = 120
 MOST_EDITS = 7
@@ -67,33 +72,53 @@ class BenchmarkIndex:
     """The letters of a block of benchmark items and where their character sequences stand."""
 
     def __init__(self, items: Sequence[tuple[int, str]]) -> None:
-        self.ids, letters = [], []
-        self.short: dict[str, list[int]] = {}
+        same: dict[str, list[int]] = {}
         for item_id, text in items:
-            codes = _codes(plain(text or ""))
-            if len(codes) >= GRAM:
-                self.ids.append(item_id)
-                letters.append(codes)
-            elif _PHRASE.search(phrase := plain(text or "").strip(_ENDS)):
-                self.short.setdefault(phrase, []).append(item_id)
+            same.setdefault(plain(text or ""), []).append(item_id)
+        self.ids = [ids for text, ids in same.items() if len(text) >= GRAM]
+        letters = [_codes(text) for text in same if len(text) >= GRAM]
         length = np.array([len(x) for x in letters], np.int64)
         self.end = np.cumsum(length)
         self.start = self.end - length
         self.letters = np.concatenate(letters) if letters else np.empty(0, np.uint32)
-        self.least = np.minimum(length, np.clip(length // 2, SHORT_PASSAGE_CHARS, PASSAGE_CHARS))
-        lengths = np.arange(REACH + 1)
-        shared = lengths - GRAM + 1 - GRAM * _edits(lengths)
-        self.needed = np.array([shared[a : max(a, min(b, REACH)) + 1].min() for a, b in zip(self.least, length)], np.int64)
         grams = [_gram_hashes(x) for x in letters]
         hashes = np.concatenate(grams) if grams else np.empty(0, np.uint32)
+        item = np.repeat(np.arange(len(letters)), [len(g) for g in grams])
+        place = np.concatenate([a + np.arange(len(g)) for a, g in zip(self.start, grams)]) if grams else item
+        common = self._shared_by_many(hashes, item)
+        # Letters of an item that count, up to each place.
+        cover = np.zeros(len(self.letters) + 1, np.int64)
+        np.add.at(cover, place[common], 1)
+        np.add.at(cover, place[common] + GRAM, -1)
+        self.own = np.concatenate([[0], np.cumsum(np.cumsum(cover[:-1]) == 0)])
+        own = self.own[self.end] - self.own[self.start]
+        self.least = np.minimum(own, np.clip(own // 2, SHORT_PASSAGE_CHARS, PASSAGE_CHARS))
+        self.short: dict[str, list[int]] = {}
+        telling = own >= np.minimum(length, SHORT_PASSAGE_CHARS)
+        unusual = dict(zip((text for text in same if len(text) >= GRAM), telling))
+        for text, ids in same.items():
+            if not unusual.get(text) and _PHRASE.search(phrase := text.strip(_ENDS)):
+                self.short.setdefault(phrase, []).extend(ids)
+        searched = ~common & telling[item]
+        hashes, item, place = hashes[searched], item[searched], place[searched]
+        lengths = np.arange(REACH + 1)
+        shared = lengths - GRAM + 1 - GRAM * _edits(lengths)
+        self.needed = np.array([shared[a : max(a, min(b, REACH)) + 1].min() for a, b in zip(self.least, own)], np.int64)
+        self.needed[~telling] = REACH
         order = np.argsort(hashes, kind="stable")
-        self.item = np.repeat(np.arange(len(letters)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([a + np.arange(len(g)) for a, g in zip(self.start, grams)])[order] if grams else order
+        self.item, self.place = item[order], place[order]
         self.grams, self.begin = np.unique(hashes[order], return_index=True)
         self.count = np.diff(self.begin, append=len(hashes))
         self.seen = np.zeros(1 << _TABLE_BITS, bool)
         self.seen[self.grams >> (32 - _TABLE_BITS)] = True
 
+    @staticmethod
+    def _shared_by_many(hashes: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Which sequences stand in more than ``COMMON_ITEMS`` different items."""
+        pairs = np.unique(hashes.astype(np.uint64) << np.uint64(32) | item.astype(np.uint64))
+        values, items = np.unique(pairs >> np.uint64(32), return_counts=True)
+        return np.isin(hashes, values[items > COMMON_ITEMS])
+
     def _hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in the text, and entries of ``grams``, where enough shared sequences lie close together."""
         at = np.flatnonzero(self.seen[hashes >> (32 - _TABLE_BITS)])
@@ -154,7 +179,7 @@ class BenchmarkIndex:
         return reach
 
     def search_short(self, text: str) -> list[int]:
-        """Ids of the items under twelve characters that are a whole line or sentence of a text."""
+        """Ids of the items without enough characters of their own that are a whole line or sentence of a text."""
         if not self.short:
             return []
         lines = text.splitlines()
@@ -164,7 +189,7 @@ class BenchmarkIndex:
     def search(self, texts: Sequence[str]) -> list[list[int]]:
         """Ids of the items of which a long enough passage stands in each of some texts."""
         found: list[list[int]] = [[] for _ in texts]
-        if not self.ids:
+        if not len(self.grams):
             return found
         codes = _codes("\0".join(texts))
         at, entry = self._hits(_gram_hashes(codes))
@@ -176,11 +201,11 @@ class BenchmarkIndex:
         starts = ends - [len(t) for t in texts]
         before = self._reach(codes, at - 1, at - starts[document], place - 1, place - self.start[item], -1)
         after = self._reach(codes, at + run, ends[document] - at - run, place + run, self.end[item] - place - run, 1)
-        length = before[:, :, None] + run[:, None, None] + after[:, None, :]
+        length = self.own[(place + run)[:, None, None] + after[:, None, :]] - self.own[place[:, None, None] - before[:, :, None]]
         edits = np.add.outer(np.arange(MOST_EDITS + 1), np.arange(MOST_EDITS + 1))
         match = ((length >= self.least[item][:, None, None]) & (edits <= _edits(length))).any(axis=(1, 2))
         for d, i in sorted(set(zip(document[match].tolist(), item[match].tolist()))):
-            found[d].append(self.ids[i])
+            found[d].extend(self.ids[i])
         return found
 
 
@@ -212,9 +237,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     An item stands in a document when a passage of at least sixty characters of
     it does, or half of a shorter item. Case and the kind of white space do not
-    matter. Items of fewer than twelve characters count only as a whole line or
-    sentence, and single words among them not at all, since ordinary text holds
-    them by chance.
+    matter. Sequences of characters that more than ``COMMON_ITEMS`` different
+    items share do not count towards a passage. Items of fewer than twelve
+    characters, and those made of shared sequences, count only as a whole line
+    or sentence, and single words among them not at all, since ordinary text
+    holds them by chance.
     """
 
     def find(index: BenchmarkIndex):

@@ -204,19 +204,25 @@ def _worth_reading(text: str) -> bool:
 def find_spans(texts: list[str]) -> list[list[tuple[str, int, int, bool]]]:
     """Kind, start, end (exclusive, in code points) and whether well formed, of all personal data in each text."""
     trees, thresholds = trained()
-    found = [well_formed(text) if _worth_reading(text) else [] for text in texts]
+    # Marks the characters of spans already found, so that a further one is compared with those characters only.
+    taken: dict[int, bytearray] = {}
+    out: list[list[tuple[str, int, int, bool]]] = [[] for _ in texts]
     more = []
     for k, text in enumerate(texts):
         if _worth_reading(text):
-            more += [(k, s) for s in proposals(text) if not any(s[1] < end and start < s[2] for _, start, end in found[k])]
-    out = [[(*span, True) for span in spans] for spans in found]
+            taken[k] = bytearray(len(text))
+            for kind, start, end in well_formed(text):
+                out[k].append((kind, start, end, True))
+                taken[k][start:end] = b"\1" * (end - start)
+            more += [(k, s) for s in proposals(text) if taken[k].find(1, s[1], s[2]) < 0]
     if more:
         rows = np.array([features(texts[k], span) for k, span in more])
         p = trees.predict(rows)
         for i in np.argsort(-p, kind="stable"):
             k, (kind, start, end) = more[i]
-            if p[i] >= thresholds[KINDS.index(kind)] and not any(start < e and s < end for _, s, e, _ in out[k]):
+            if p[i] >= thresholds[KINDS.index(kind)] and taken[k].find(1, start, end) < 0:
                 out[k].append((kind, start, end, False))
+                taken[k][start:end] = b"\1" * (end - start)
     return [sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1])) for spans in out]
 
 
