@@ -61,7 +61,9 @@ def _signatures(marks: DataFrame) -> DataFrame:
     fingerprints share the signature that leaves that bit out.
     """
     half = "(shiftrightunsigned(fingerprint, if(slot < 32, 0, 32)) & 4294967295L)"
-    return marks.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("slot")).select(
+    # Few small tasks may hold all fingerprints; their 64-fold rows need all tasks.
+    tasks = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return marks.repartition(tasks, "fingerprint").select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("slot")).select(
         "fingerprint", F.expr(f"shiftleft(cast(slot as bigint), 32) | ({half} & ~shiftleft(1L, slot % 32))").alias("signature")
     )
 

@@ -26,6 +26,8 @@ WINDOW_WORDS = 20
 _SEED_WORDS = 5
 _CROWDED = 1000
 _BUCKET_RUNS = 5000
+_PACKED_WINDOWS = 1000
+_BATCH_BYTES = 16_000_000
 _NULL_ID = -(1 << 63)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -82,24 +84,33 @@ def _find_runs(window: int):
 
 
 def _pack(window: int, buckets: int):
-    """The packed string of every run; runs of a crowded minimiser are cut into single windows with buckets of their own."""
+    """The packed strings of every run, each of at most ``_PACKED_WINDOWS`` windows.
+
+    Runs of a crowded minimiser are cut into single windows with buckets of
+    their own. Strings are handed on before they take much memory.
+    """
+    names = ["bucket", "packed", "id", "version", "start"]
+    types = (pa.int32(), pa.binary(), pa.int64(), pa.int32(), pa.int32())
+    batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        size = 0
         for batch in batches:
-            rows: list[tuple] = []
             for i, v, text, runs in zip(*(batch.column(c).to_pylist() for c in ("id", "version", "text", "runs"))):
                 words = text.split()
                 for r in runs:
-                    start, n = r["start"], r["n"]
-                    if r["crowded"]:
-                        for at in range(start, start + n):
-                            packed = b" ".join(words[at : at + window])
-                            rows.append((xxhash.xxh64_intdigest(packed) % buckets, packed, i, v, at))
-                    else:
-                        rows.append((r["minimiser"] % buckets, b" ".join(words[start : start + n + window - 1]), i, v, start))
-            if rows:
-                types = (pa.int32(), pa.binary(), pa.int64(), pa.int32(), pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], ["bucket", "packed", "id", "version", "start"])
+                    end, step = r["start"] + r["n"], 1 if r["crowded"] else _PACKED_WINDOWS
+                    for at in range(r["start"], end, step):
+                        packed = b" ".join(words[at : min(at + step, end) + window - 1])
+                        bucket = (xxhash.xxh64_intdigest(packed) if r["crowded"] else r["minimiser"]) % buckets
+                        rows.append((bucket, packed, i, v, at))
+                        size += len(packed) + 100
+                        if size > _BATCH_BYTES:
+                            yield batch_of(rows)
+                            rows, size = [], 0
+        if rows:
+            yield batch_of(rows)
 
     return run
 

@@ -73,6 +73,9 @@ class WordIds(dict):
     def __init__(self, model: str) -> None:
         self.tokenizer = Tokenizer.from_str(model)
         self.merges = self.tokenizer.model
+        apart = [self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("a", "b", "a b\nb")]
+        if apart[0] + apart[1] + apart[1] != apart[2]:
+            raise ValueError("words cannot be encoded alone: this tokenizer keeps the white space before them")
         self.type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.code = "H" if self.type == "<u2" else "I"
         latin = [chr(c) for c in range(0x41, 0x130) if chr(c).isalpha()]

@@ -101,3 +101,9 @@ def test_repeated_rows_are_one_document(spark):
     assert sorted(found[2]) == [(2, 0), (50, 50)]
     assert sorted(found[None]) == [(0, 0), (3, 0)]
     assert substring_dedup.kept_digest(substring_dedup.remove_repeated_passages(odd_rows(spark).filter(F.lit(False)))).count() == 0
+
+
+def test_one_word_repeated_is_packed_in_pieces(spark):
+    found = substring_dedup.remove_repeated_passages(documents(spark, ["word " * 300_000, "word " * 19, "word " * 25])).collect()
+    # Only the first window of twenty words is no repetition; every word of it but the first lies in a later one.
+    assert [(r["n_words"], r["n_removed"]) for r in sorted(found, key=lambda r: r["doc_id"])] == [(300_000, 299_999), (19, 0), (25, 25)]

@@ -176,3 +176,8 @@ def test_token_counts_equal_the_model(spark):
         text = row["text"] or ""
         n = len(model.encode(text))
         assert tuple(found[row["doc_id"]])[1:] == (len(text.encode()), n, n > 100), text
+
+
+def test_tokenizers_that_keep_spaces_are_refused():
+    with pytest.raises(ValueError, match="white space"):
+        token_files.WordIds(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read())
