@@ -43,3 +43,9 @@ def test_market_time_matches_zoneinfo(spark):
     got = df.select("d", "hn", market_hour_start(parse_market_date("t"), parse_hour("h")).alias("u")).collect()
     for r in got:
         assert r["u"] == expected_start(r["d"], r["hn"]), (r["d"], r["hn"])
+
+
+def test_empty_fields_count_wherever_they_stand(spark):
+    texts = [",a,b", "a,,b", "a,b,", ",", ",,", '"",a', "", "a"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(split_fields("t")).collect()]
+    assert got == [["", "a", "b"], ["a", "", "b"], ["a", "b", ""], ["", ""], ["", "", ""], ["", "a"], [], ["a"]]
