@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write token files and report each document's place in them."""
-    return token_files.token_file_report(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Write token files, the sources mixed throughout, and report each document's place in them."""
+    return token_files.token_file_report(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), shuffled=True)
 
 
 STAGES = [

@@ -177,11 +177,13 @@ def _write_shard(kind: str, rank_of: np.ndarray):
     return run
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID) -> None:
+def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID, shuffled: bool = False) -> None:
     """Encode every document and write the shards and the rank table to a new ``folder``.
 
     Null ids come first; documents that share an id keep no set order. A null
-    text is an empty one and holds only ``end_id``.
+    text is an empty one and holds only ``end_id``. With ``shuffled`` the
+    documents stand in a pseudorandom order instead of that of their ids, the
+    same in every run, so each stretch of the files holds all kinds of them.
     """
     encoded, kind = encode_documents(docs, tokenizer_path, end_id)
     encoded = stored(encoded, "encoded_documents")
@@ -190,7 +192,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     rank_of = np.zeros(max(ranked, default=0) + 1, np.uint32)
     rank_of[ranked] = np.arange(len(ranked))
     docs.sparkSession.createDataFrame(list(enumerate(ranked)), "rank bigint, id bigint").write.parquet(f"{folder}/ranks")
-    shards = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(
+    order = [F.xxhash64("doc_id", "ids")] if shuffled else []
+    shards = encoded.repartitionByRange(*order, "doc_id").sortWithinPartitions(*order, "doc_id").mapInArrow(
         _write_shard(kind, rank_of), "doc_id bigint, shard int, offset bigint, n_tokens bigint, control binary, data binary"
     )
     shards.write.option("compression", "zstd").parquet(f"{folder}/shards")
@@ -214,8 +217,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return shards.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
-def token_file_report(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def token_file_report(docs: DataFrame, tokenizer_path: str, shuffled: bool = False) -> DataFrame:
     """Write the documents as token files under the shared folder and report what the files hold, with a CRC-32 of each document's ids."""
     folder = run_folder(docs.sparkSession, "token_files")
-    write_token_files(docs, tokenizer_path, folder)
+    write_token_files(docs, tokenizer_path, folder, shuffled=shuffled)
     return read_token_files(docs.sparkSession, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

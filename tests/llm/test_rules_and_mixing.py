@@ -181,3 +181,16 @@ def test_token_counts_equal_the_model(spark):
 def test_tokenizers_that_keep_spaces_are_refused():
     with pytest.raises(ValueError, match="white space"):
         token_files.WordIds(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read())
+
+
+def test_shuffled_token_files_mix_the_sources(spark):
+    rows = [(i, f"word{i} " * 20, None, "abc"[i // 200], None, None, None, None) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, size string, row string, start string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain = {r["doc_id"]: r for r in token_files.token_file_report(docs, path).collect()}
+    found = sorted(token_files.token_file_report(docs, path, shuffled=True).collect(), key=lambda r: r["start"])
+    assert [r["start"] for r in found] == [0, *np.cumsum([r["n_tokens"] for r in found])[:-1].tolist()]
+    assert all(plain[r["doc_id"]]["ids_crc32"] == r["ids_crc32"] for r in found)
+    for part in range(0, 600, 100):
+        uses = Counter(r["doc_id"] // 200 for r in found[part : part + 100])
+        assert min(uses[k] for k in range(3)) > 15
