@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nodal.llm.storage import stored, with_new_text
@@ -24,6 +25,8 @@ SHARE = 1.5
 MAX_REPEATS = 2
 BLOCK_WORDS = 512
 SHARDS = 64
+#: Rounds of the block permutation; each may swap a place with its partner of that round.
+ROUNDS = 32
 _BUCKET_DOCS = 20_000
 _SLOTS_A_ROW = 10_000
 
@@ -48,15 +51,41 @@ def target_words(sizes: Sequence[int], weights: Sequence[float] = WEIGHTS, share
 
 @dataclass(frozen=True)
 class SourcePlan:
-    """How the slots of one source map to its blocks: slot ``j`` takes block ``(step * j + shift) % blocks``."""
+    """How the slots of one source map to its blocks: slot ``j`` takes block ``permuted(j % blocks, blocks, rounds)``.
+
+    Each round has a ``pivot`` and a ``mask``, which differ by source.
+    """
 
     blocks: int
     slots: int
-    step: int
-    shift: int
+    rounds: list[tuple[int, int]]
     last_words: int
 
 
+def permuted(place: int, blocks: int, rounds: Iterable[tuple[int, int]]) -> int:
+    """Where a swap-or-not shuffle of ``blocks`` places moves ``place``.
+
+    In each round a place and its partner, which add up to the pivot, are
+    swapped if a hash of the greater one says so. A round undoes itself, so the
+    rounds in reverse order give the inverse.
+    """
+    for pivot, mask in rounds:
+        partner = (pivot - place) % blocks
+        if xxhash.xxh64_intdigest((max(place, partner) ^ mask).to_bytes(8, "little"), 42) & 1:
+            place = partner
+    return place
+
+
+def _permuted(place: Column) -> Column:
+    """``permuted`` over the columns ``blocks`` and ``rounds``."""
+
+    def swap(at: Column, r: Column) -> Column:
+        partner = F.pmod(r["pivot"] - at, F.col("blocks"))
+        return F.when(F.xxhash64(F.greatest(at, partner).bitwiseXOR(r["mask"])).bitwiseAND(F.lit(1)) == 1, partner).otherwise(at)
+
+    return F.aggregate("rounds", place, swap)
+
+
 def plan_source(words: int, target: float, block_words: int, seed: int) -> SourcePlan:
     """Slots that take ``target`` words in total; the last slot takes only ``last_words`` of its block.
 
@@ -65,21 +94,18 @@ def plan_source(words: int, target: float, block_words: int, seed: int) -> Sourc
     """
     blocks = math.ceil(words / block_words)
     rng = np.random.default_rng(seed)
-    step = int(rng.integers(1, min(blocks, 1 << 29) + 1))
-    while math.gcd(step, blocks) != 1:
-        step = step % blocks + 1
-    shift = int(rng.integers(blocks))
+    rounds = list(zip(rng.integers(blocks, size=ROUNDS).tolist(), rng.integers(1 << 62, size=ROUNDS).tolist()))
     passes, rest = divmod(round(target), words)
     if not rest:
-        return SourcePlan(blocks, passes * blocks, step, shift, block_words)
+        return SourcePlan(blocks, passes * blocks, rounds, block_words)
     missing = blocks * block_words - words
-    short_at = (blocks - 1 - shift) * pow(step, -1, blocks) % blocks
+    short_at = permuted(blocks - 1, blocks, reversed(rounds))
     slots = math.ceil(rest / block_words)
     before = (slots - 1) * block_words
     if slots - 1 >= short_at and rest > before + block_words - missing or slots - 1 > short_at:
         slots = math.ceil((rest + missing) / block_words)
         before = (slots - 1) * block_words - (missing if slots - 1 > short_at else 0)
-    return SourcePlan(blocks, passes * blocks + slots, step, shift, rest - before)
+    return SourcePlan(blocks, passes * blocks + slots, rounds, rest - before)
 
 
 def draw_shards(slots: Sequence[int], shards: int, seed: int) -> np.ndarray:
@@ -149,8 +175,8 @@ def draw_words(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SH
         if round(targets[k])
     }
     sources = spark.createDataFrame(
-        [(k, s, totals[s], float(targets[k]), *((p.blocks, p.slots, p.step, p.shift, p.last_words) if (p := plans.get(k)) else (0,) * 5)) for k, s in enumerate(names)],
-        "number int, name string, source_size bigint, target double, blocks bigint, slots bigint, step bigint, shift bigint, last_words bigint",
+        [(k, s, totals[s], float(targets[k]), *((p.blocks, p.slots, p.rounds, p.last_words) if (p := plans.get(k)) else (0, 0, [], 0))) for k, s in enumerate(names)],
+        "number int, name string, source_size bigint, target double, blocks bigint, slots bigint, rounds array<struct<pivot: bigint, mask: bigint>>, last_words bigint",
     )
     drawn = draw_shards([p.slots for p in plans.values()], shards, seed) if plans else np.zeros((0, 0), np.int64)
     ends = np.cumsum(drawn, axis=0)
@@ -164,7 +190,7 @@ def draw_words(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SH
         .select(
             "number",
             "shard",
-            F.expr("(step * (slot % blocks) + shift) % blocks").alias("block"),
+            _permuted(F.expr("slot % blocks")).alias("block"),
             F.expr("cast(slot div blocks as int)").alias("turn"),
             F.expr(f"if(slot = slots - 1, last_words, {block_words})").alias("words"),
         )

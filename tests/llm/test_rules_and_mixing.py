@@ -78,7 +78,7 @@ def test_targets_share_what_full_sources_cannot_take():
 def test_slots_of_a_source_take_the_target(words, target, block):
     for seed in range(20):
         plan = mixing.plan_source(words, target, block, seed)
-        order = [(plan.step * j + plan.shift) % plan.blocks for j in range(plan.blocks)]
+        order = [mixing.permuted(j, plan.blocks, plan.rounds) for j in range(plan.blocks)]
         assert sorted(order) == list(range(plan.blocks))
         size = lambda b: min(block, words - b * block)
         taken = [size(order[j % plan.blocks]) for j in range(plan.slots)]
@@ -86,6 +86,17 @@ def test_slots_of_a_source_take_the_target(words, target, block):
         assert sum(taken) == round(target)
 
 
+def test_blocks_are_taken_in_no_regular_order(spark):
+    plan = mixing.plan_source(1_000_000, 1_000_000, 512, 1)
+    order = [mixing.permuted(j, plan.blocks, plan.rounds) for j in range(plan.blocks)]
+    assert [mixing.permuted(b, plan.blocks, reversed(plan.rounds)) for b in order] == list(range(plan.blocks))
+    strides = np.diff(order) % plan.blocks
+    assert len(set(strides.tolist())) > plan.blocks / 2
+    assert abs(np.corrcoef(order, range(plan.blocks))[0, 1]) < 0.1
+    rows = spark.createDataFrame([(j, plan.blocks, plan.rounds) for j in range(plan.blocks)], "j bigint, blocks bigint, rounds array<struct<pivot: bigint, mask: bigint>>")
+    assert [r[0] for r in rows.orderBy("j").select(mixing._permuted(rows["j"])).collect()] == order
+
+
 def test_shards_add_up():
     drawn = mixing.draw_shards([5, 0, 1000, 77], 7, 3)
     assert drawn.sum(axis=0).tolist() == [5, 0, 1000, 77] and np.ptp(drawn.sum(axis=1)) <= 7
