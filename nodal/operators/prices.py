@@ -1,8 +1,8 @@
-"""Analyses of price levels: over the day, against a hub, by component, and before and after corrections."""
+"""Analyses of price levels: over the day, against a hub, by component, by spell of congestion, and before and after corrections."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nodal.functions.market_time import MARKET_ZONE
@@ -74,6 +74,32 @@ def monthly_price_components(staged: DataFrame, zone: str = MARKET_ZONE) -> Data
     )
 
 
+def congestion_episodes(staged: DataFrame) -> DataFrame:
+    """Unbroken runs of UTC hours in which congestion moved a location's price, with their mean and strongest congestion.
+
+    Rows are reduced to hours before a location's hours are put in order, so
+    that step depends on the length of its history, not on its rows.
+    """
+    part = F.col("congestion_component")
+    farthest = lambda c: F.struct(F.abs(c), c)
+    hours = (
+        staged.dropna(subset=["market_timestamp_utc", "congestion_component"])
+        .groupBy("location_name", F.date_trunc("hour", "market_timestamp_utc").alias("hour"))
+        .agg(F.sum(part).alias("total"), F.count(part).alias("rows"), F.max_by(part, farthest(part)).alias("peak"))
+        .where(F.col("peak") != 0)
+    )
+    place = F.row_number().over(Window.partitionBy("location_name").orderBy("hour"))
+    # Within a run, the hour number and the place among congested hours grow alike.
+    runs = hours.withColumn("run", F.expr("unix_seconds(hour) div 3600") - place)
+    return runs.groupBy("location_name", "run").agg(
+        F.min("hour").alias("episode_start"),
+        (F.max("hour") + F.make_interval(hours=F.lit(1))).alias("episode_end"),
+        F.count(F.lit(1)).alias("hours"),
+        F.round(F.sum("total").cast(PRICE) / F.sum("rows"), 9).cast(PRICE).alias("avg_congestion"),
+        F.max_by("peak", farthest(F.col("peak"))).cast(PRICE).alias("peak_congestion"),
+    ).drop("run")
+
+
 def first_and_current(landed: DataFrame) -> DataFrame:
     """First and current version of each report record, in one pass over the landing table.
 
@@ -165,6 +191,11 @@ def _over_versions(order: str) -> str:
     return staging.STAGED_PRICES_SQL.replace("WITH ", "WITH " + _CURRENT.format(order), 1)
 
 
+def current_prices_sql() -> str:
+    """DuckDB CTEs of staged prices (``staged``) without repeated and superseded landings."""
+    return _over_versions("DESC")
+
+
 MONTHLY_PRICE_COMPONENTS_SQL = _over_versions("DESC") + f"""
 SELECT {_MONTH.format("market_timestamp_utc")} AS month, location_name, count(*) AS records,
        {", ".join(_sql_mean(c) for c in ("lmp_total", *COMPONENTS))}, count(*) FILTER (WHERE congestion_component <> 0) AS congested_records
@@ -172,6 +203,22 @@ FROM staged WHERE market_timestamp_utc IS NOT NULL AND lmp_total IS NOT NULL AND
   AND congestion_component IS NOT NULL AND marginal_loss_component IS NOT NULL
 GROUP BY ALL
 """
+CONGESTION_EPISODES_SQL = _over_versions("DESC") + f"""
+, parts AS (
+  SELECT location_name, date_trunc('hour', market_timestamp_utc) AS hour, congestion_component AS c
+  FROM staged WHERE market_timestamp_utc IS NOT NULL AND congestion_component IS NOT NULL
+), congested AS (
+  SELECT location_name, hour, lag(hour) OVER (PARTITION BY location_name ORDER BY hour) AS previous
+  FROM parts GROUP BY location_name, hour HAVING bool_or(c <> 0)
+), episodes AS (
+  SELECT location_name, hour, count(*) FILTER (WHERE previous IS NULL OR previous <> hour - INTERVAL 1 HOUR)
+         OVER (PARTITION BY location_name ORDER BY hour) AS episode
+  FROM congested
+)
+SELECT location_name, min(hour) AS episode_start, max(hour) + INTERVAL 1 HOUR AS episode_end, count(DISTINCT hour) AS hours,
+       {_sql_mean("c")} AS avg_congestion, CASE WHEN max(c) >= -min(c) THEN max(c) ELSE min(c) END AS peak_congestion
+FROM parts JOIN episodes USING (location_name, hour) GROUP BY location_name, episode ORDER BY ALL
+"""
 
 
 def _days_of(order: str) -> str:

@@ -119,6 +119,12 @@ def _both_paths(select: str) -> str:
 
 _CLOSE = "(({a} IS NULL AND {b} IS NULL) OR coalesce(abs({a} - {b}) <= 1e-6, false))"
 
+
+def same_price_sql(a: str, b: str) -> str:
+    """``close`` as a DuckDB condition."""
+    return _CLOSE.format(a=a, b=b)
+
+
 # DuckDB statements of the two reconciliations over the message log and the landing table.
 RECONCILE_PATHS_SQL = _both_paths(
     f"""SELECT CASE WHEN s.row_count IS NOT NULL THEN s.location_name ELSE b.location_name END AS location_name,

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nodal.operators import marts, reports, staging
-from nodal.operators.reconcile import TOLERANCE, close
+from nodal.functions.market_time import local_date
+from nodal.operators import landing, marts, reports, staging
+from nodal.operators.prices import current_prices_sql
+from nodal.operators.reconcile import TOLERANCE, close, reconcile_paths, same_price_sql
 from nodal.plans.replay import publish_events
 from nodal.plans.reports import new_load_id
+from nodal.plans.warehouse import STORED_DAILY
 from nodal.session import run_folder, use_utc
 from nodal.sources.messages import decode_messages
 from nodal.sources.reports import records_from_lines
-from nodal.sources.tables import report_lines
+from nodal.sinks.tables import write_partitioned
+from nodal.sources.tables import landed_rows, price_messages, report_lines
 from nodal.streaming.event_time import stream_result_per_log
+from nodal.streaming.repair import REPAIRED_WINDOWS_SQL, repaired_windows
 
 _GRAIN = ["source_file", "location_name", "window_start"]
 
@@ -81,3 +86,55 @@ def two_path_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse_hours(records, accepted).write.parquet(f"{root}/warehouse_hours")
     stream_hours(log).write.parquet(f"{root}/stream_hours")
     return certify_files(files, log, spark.read.parquet(f"{root}/warehouse_hours"), spark.read.parquet(f"{root}/stream_hours"))
+
+
+PUBLISHED, HELD = "published", "held"
+_CERTIFIED = f"{STORED_DAILY}, hours_agreeing bigint, stream_only_hours bigint, status string"
+
+
+def certify_days(hourly: DataFrame, stream: DataFrame) -> DataFrame:
+    """The daily table of the warehouse hours, each day with how far the stream agrees and whether it may be published."""
+    compared = reconcile_paths(stream, hourly.where(F.col("window_start").isNotNull()))
+    agreement = compared.groupBy(local_date("window_start").alias("market_date"), "location_name").agg(
+        F.count_if(F.col("status") == "match").alias("hours_agreeing"), F.count_if(F.col("status") == "stream_only").alias("stream_only_hours")
+    )
+    whole = (F.col("hours_agreeing") == F.col("hours_included")) & (F.col("stream_only_hours") == 0)
+    days = marts.daily_summary(hourly).join(agreement, ["market_date", "location_name"], "left").fillna(0, ["hours_agreeing", "stream_only_hours"])
+    return days.withColumn("status", F.when(whole, PUBLISHED).otherwise(HELD))
+
+
+def publish_certified_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the days on which stream and warehouse agree in every hour, hold back the others, and return both.
+
+    Repeated landings and late or repeated messages hold nothing back: both
+    sides count each report record once, with its latest values. Published
+    days form a daily table of their own, which the serving queries can read.
+    """
+    use_utc(spark)
+    root = run_folder(spark, "certified_days")
+    current = landing.landing_latest_rows(landed_rows(spark, tables_dir))
+    marts.hourly_by_location(staging.stage_prices(current)).write.parquet(f"{root}/warehouse_hours")
+    days = certify_days(spark.read.parquet(f"{root}/warehouse_hours"), repaired_windows(price_messages(spark, tables_dir))).checkpoint(eager=True)
+    tables = []
+    for status in (PUBLISHED, HELD):
+        write_partitioned(days.where(F.col("status") == status), f"{root}/{status}", "market_date", "location_name")
+        tables.append(spark.read.schema(_CERTIFIED).parquet(f"{root}/{status}").select(*days.columns))
+    return tables[0].unionByName(tables[1])
+
+
+# DuckDB statement of the certified days over ``landed_rows`` and ``price_messages`` views.
+CERTIFIED_DAYS_SQL = REPAIRED_WINDOWS_SQL + current_prices_sql().replace("WITH ", ", ", 1) + marts._HOURLY_CTE + f"""
+, compared AS (
+  SELECT CAST(timezone('America/New_York', timezone('UTC', coalesce(s.window_start, b.window_start))) AS DATE) AS market_date,
+         coalesce(s.location_name, b.location_name) AS location_name, b.row_count IS NULL AS stream_only,
+         coalesce(s.row_count = b.row_count, false) AND {same_price_sql("s.avg_lmp_total", "CAST(b.avg_lmp_total AS DOUBLE)")}
+           AND {same_price_sql("s.max_lmp_total", "CAST(b.max_lmp_total AS DOUBLE)")} AS agrees
+  FROM repaired s FULL OUTER JOIN (SELECT * FROM hourly_out WHERE window_start IS NOT NULL) b
+    ON s.location_name = b.location_name AND s.window_start = b.window_start
+), agreement AS (
+  SELECT market_date, location_name, count(*) FILTER (WHERE agrees) AS hours_agreeing, count(*) FILTER (WHERE stream_only) AS stream_only_hours
+  FROM compared GROUP BY ALL
+)
+SELECT d.*, hours_agreeing, stream_only_hours, CASE WHEN hours_agreeing = hours_included AND stream_only_hours = 0 THEN 'published' ELSE 'held' END AS status
+FROM rolled_out d JOIN agreement a ON d.market_date = a.market_date AND d.location_name = a.location_name
+"""

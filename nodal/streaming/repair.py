@@ -78,8 +78,8 @@ def repair_result(spark: SparkSession, path: str, messages: DataFrame, changes_p
     return changes.where(F.col("change") != DELETED).drop("day")
 
 
-# DuckDB statement of the repaired rows over a ``price_messages`` view.
-REPAIRED_STREAM_SQL = et.stream_sql(60) + """
+# DuckDB statements over a ``price_messages`` view: the right windows (``repaired``), and those with what the repair did.
+REPAIRED_WINDOWS_SQL = et.stream_sql(60) + """
 , latest AS (
   SELECT * FROM usable WHERE NOT is_control
   QUALIFY row_number() OVER (PARTITION BY payload->>'source_file', payload->>'market_date', payload->>'hour_ending', payload->>'location_id'
@@ -89,6 +89,8 @@ REPAIRED_STREAM_SQL = et.stream_sql(60) + """
          avg(lmp_value) AS avg_lmp_total, max(lmp_value) AS max_lmp_total, count(*) AS row_count
   FROM latest GROUP BY ALL
 )
+"""
+REPAIRED_STREAM_SQL = REPAIRED_WINDOWS_SQL + """
 SELECT r.*, CASE WHEN s.window_start IS NULL THEN 'added'
                  WHEN r.row_count = s.row_count
                   AND (coalesce(abs(r.avg_lmp_total - s.avg_lmp_total) <= 1e-6, false) OR (r.avg_lmp_total IS NULL AND s.avg_lmp_total IS NULL))

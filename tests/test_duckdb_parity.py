@@ -3,12 +3,12 @@
 import duckdb
 import pytest
 
-from nodal.operators import event_log, landing, marts, prices, quality, reconcile, reports, serving, staging
-from nodal.plans import audits, replay, warehouse
+from nodal.operators import event_log, history, landing, marts, prices, quality, reconcile, reports, serving, staging
+from nodal.plans import audits, replay, validation, warehouse
 from nodal.plans import prices as price_jobs
 from nodal.plans import reports as report_jobs
 from nodal.plans import serving as serving_jobs
-from nodal.streaming import event_time, repair
+from nodal.streaming import daily_job, event_time, repair
 from tests.conftest import rows_of
 
 CASES = {
@@ -69,6 +69,10 @@ CASES = {
     "hub_basis": (price_jobs.hub_basis, prices.HUB_BASIS_SQL),
     "monthly_price_components": (price_jobs.monthly_price_components, prices.MONTHLY_PRICE_COMPONENTS_SQL),
     "correction_impact": (price_jobs.correction_impact, prices.CORRECTION_IMPACT_SQL),
+    "congestion_episodes": (price_jobs.congestion_episodes, prices.CONGESTION_EPISODES_SQL),
+    "price_history": (price_jobs.price_history, history.PRICE_HISTORY_SQL),
+    "stream_daily_summary": (daily_job.stream_daily_summary, daily_job.STREAM_DAYS_SQL),
+    "publish_certified_days": (validation.publish_certified_days, validation.CERTIFIED_DAYS_SQL),
     "component_mismatches": (audits.component_mismatches, quality.COMPONENT_MISMATCHES_SQL),
 }
 
