@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nodal.operators import history, landing, prices, staging
+from nodal.operators import history, landing, prices, staging, zones
 from nodal.plans.warehouse import stored_tables
 from nodal.session import run_folder, use_utc
 from nodal.sources.tables import landed_rows
@@ -14,6 +14,11 @@ def price_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.price_by_hour_of_day(stored_tables(spark, tables_dir)[0])
 
 
+def price_zones(spark: SparkSession, tables_dir: str, number: int = zones.ZONES) -> DataFrame:
+    use_utc(spark)
+    return zones.price_zones(price_by_hour_of_day(spark, tables_dir), number)
+
+
 def hub_basis(spark: SparkSession, tables_dir: str, hub: str = prices.DEFAULT_HUB) -> DataFrame:
     return prices.hub_basis(stored_tables(spark, tables_dir)[0], hub)
 
