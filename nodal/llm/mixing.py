@@ -29,6 +29,8 @@ SHARDS = 64
 ROUNDS = 32
 _BUCKET_DOCS = 20_000
 _SLOTS_A_ROW = 10_000
+_SLOTS_A_TASK = 50_000
+_MOST_TASKS = 20_000
 
 
 def target_words(sizes: Sequence[int], weights: Sequence[float] = WEIGHTS, share: float = SHARE, max_repeats: float = MAX_REPEATS) -> list[float]:
@@ -182,9 +184,11 @@ def draw_words(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SH
     ends = np.cumsum(drawn, axis=0)
     ranges = [(int(k), shard, int(ends[shard, i] - drawn[shard, i]), int(ends[shard, i])) for i, k in enumerate(plans) for shard in range(len(drawn)) if drawn[shard, i]]
     rows = spark.createDataFrame(ranges, "number int, shard int, first_slot bigint, end_slot bigint")
+    # Few rows stand for many slots, so the number of tasks follows the slots, not the size of the rows.
+    tasks = min(1 + sum(p.slots for p in plans.values()) // _SLOTS_A_TASK, _MOST_TASKS)
     slots = (
         rows.select("*", F.explode(F.sequence("first_slot", F.col("end_slot") - 1, F.lit(_SLOTS_A_ROW))).alias("low"))
-        .repartition("number", "low")
+        .repartition(tasks, "number", "shard", "low")
         .select("number", "shard", F.explode(F.sequence("low", F.least(F.col("low") + _SLOTS_A_ROW, "end_slot") - 1)).alias("slot"))
         .join(sources.drop("name"), "number")
         .select(
